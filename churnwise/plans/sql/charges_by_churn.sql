@@ -1,0 +1,9 @@
+WITH g AS (
+  SELECT c.churn, SUM(CAST(ROUND(a.monthly_charges * 100) AS BIGINT)) AS s, COUNT(a.monthly_charges) AS n
+  FROM accounts a
+  JOIN churn_status c ON a.customer_id = c.customer_id
+  GROUP BY c.churn
+)
+SELECT churn,
+       CASE WHEN n > 0 THEN SIGN(s) * CAST(((ABS(s) * 2 + n) // (2 * n)) AS DOUBLE) / 100 END AS avg_monthly_charges
+FROM g

@@ -1,0 +1,7 @@
+SELECT d.contract,
+       CAST(COUNT(*) AS BIGINT) AS total_customers,
+       CAST(((SUM(CASE WHEN c.churn = 'Yes' THEN 1 ELSE 0 END) * 20000 + COUNT(*)) // (2 * COUNT(*))) AS DOUBLE) / 100 AS churn_rate_pct
+FROM accounts d
+JOIN churn_status c ON d.customer_id = c.customer_id
+GROUP BY d.contract
+ORDER BY churn_rate_pct DESC, d.contract NULLS FIRST

@@ -1,0 +1,2 @@
+SELECT CAST(((SUM(CASE WHEN churn = 'Yes' THEN 1 ELSE 0 END) * 20000 + COUNT(*)) // (2 * COUNT(*))) AS DOUBLE) / 100 AS churn_rate_pct
+FROM churn_status

@@ -1,0 +1,4 @@
+SELECT CAST(SUM(CAST(ROUND(a.monthly_charges * 100) AS BIGINT)) AS DOUBLE) / 100 AS monthly_revenue_at_risk
+FROM accounts a
+JOIN churn_status c ON a.customer_id = c.customer_id
+WHERE c.churn = 'Yes'

@@ -1,0 +1,9 @@
+WITH g AS (
+  SELECT c.churn, SUM(CAST(cu.tenure AS BIGINT)) AS s, COUNT(cu.tenure) AS n
+  FROM subscribers cu
+  JOIN churn_status c ON cu.customer_id = c.customer_id
+  GROUP BY c.churn
+)
+SELECT churn,
+       CASE WHEN n > 0 THEN SIGN(s) * CAST(((ABS(s) * 20 + n) // (2 * n)) AS DOUBLE) / 10 END AS avg_tenure_months
+FROM g
