@@ -23,7 +23,7 @@ def parse_decimal(text: Column) -> Column:
     Leading and trailing white space is ignored.  A value too large for a
     double (which would parse as infinity) is also NULL.
     """
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     value = trimmed.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(trimmed.rlike(DECIMAL_PATTERN) & finite, value)

@@ -1,0 +1,8 @@
+SELECT customer_id,
+       CAST((CASE WHEN online_security = 'Yes' THEN 1 ELSE 0 END)
+          + (CASE WHEN online_backup = 'Yes' THEN 1 ELSE 0 END)
+          + (CASE WHEN device_protection = 'Yes' THEN 1 ELSE 0 END)
+          + (CASE WHEN tech_support = 'Yes' THEN 1 ELSE 0 END)
+          + (CASE WHEN streaming_tv = 'Yes' THEN 1 ELSE 0 END)
+          + (CASE WHEN streaming_movies = 'Yes' THEN 1 ELSE 0 END) AS INTEGER) AS total_services
+FROM services
