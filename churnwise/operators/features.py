@@ -63,31 +63,33 @@ def feature_names(vocab: OneHotVocabulary) -> list[str]:
     return SCALAR_FEATURES + vocab.names
 
 
-def feature_columns(wide: DataFrame, vocab: OneHotVocabulary,
-                    keep: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """One named double column per feature, plus ``keep`` and ``churn_binary``."""
+def feature_values(wide: DataFrame, vocab: OneHotVocabulary,
+                   keep: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """``keep`` columns, ``values`` (array<double> in :func:`feature_names`
+    order) and ``churn_binary``.
+
+    Features travel as one array rather than named columns: dummy names of
+    re-cased levels ('gender_Male', 'gender_MALE') differ only in case, which
+    column resolution would treat as the same name.
+    """
     df = with_tenure_group(wide)
-    scal = [c.alias(n) for n, c in scalar_features().items()]
-    dummies = [F.when(F.col(col) == lv, 1.0).otherwise(0.0).alias(f"{col}_{lv}")
+    scal = list(scalar_features().values())
+    dummies = [F.when(F.col(col) == lv, 1.0).otherwise(0.0)
                for col, kept in vocab.levels for lv in kept]
-    return df.select(*[F.col(k) for k in keep], *scal, *dummies,
+    return df.select(*[F.col(k) for k in keep], F.array(*scal, *dummies).alias("values"),
                      fx.binary(F.col("churn")).alias("churn_binary"))
 
 
-def as_map(features: DataFrame, names: Sequence[str]) -> Column:
-    """The named feature columns as ``map<string, double>``."""
-    parts = []
-    for n in names:
-        parts += [F.lit(n), F.col(f"`{n}`")]
-    return F.create_map(*parts)
+def as_map(values: Column, names: Sequence[str]) -> Column:
+    """Feature values as ``map<string, double>`` keyed by name."""
+    return F.map_from_arrays(F.array(*[F.lit(n) for n in names]), values)
 
 
-def as_vector(names: Sequence[str], source: Column | None = None) -> Column:
-    """Named features as ``array<double>`` in the given order; absent or NULL as 0.
+def pick(values: Column, all_names: Sequence[str], wanted: Sequence[str]) -> Column:
+    """The ``wanted`` features (absent or NULL as 0) from a value array, in order.
 
-    With ``source`` (a ``map<string, double>``) values are looked up by name,
-    otherwise they are read from columns of those names.
+    Names are matched exactly, case included.
     """
-    if source is None:
-        return F.array(*[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)) for n in names])
-    return F.array(*[F.coalesce(F.try_element_at(source, F.lit(n)), F.lit(0.0)) for n in names])
+    index = {n: i for i, n in enumerate(all_names)}
+    return F.array(*[F.coalesce(values[index[n]], F.lit(0.0)) if n in index else F.lit(0.0)
+                     for n in wanted])

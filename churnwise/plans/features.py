@@ -61,19 +61,18 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     w = wide_ops.from_tables(spark, data_dir, weighted=False)
     vocab = ft.fit_vocabulary(w)
     df = ft.with_tenure_group(w)
-    parts = []
-    for c, kept in vocab.levels:
-        for lv in kept:
-            parts += [F.lit(f"{c}_{lv}"), F.when(F.col(c) == lv, 1).otherwise(0)]
-    return df.select("customer_id", F.create_map(*parts).cast("map<string,int>").alias("dummies"))
+    ind = [F.when(F.col(c) == lv, 1).otherwise(0) for c, kept in vocab.levels for lv in kept]
+    names = F.array(*[F.lit(n) for n in vocab.names])
+    return df.select("customer_id", F.map_from_arrays(names, F.array(*ind)).alias("dummies"))
 
 
 def engineered(wide: DataFrame, vocab=None) -> DataFrame:
     """``(customer_id, features map<string,double>, churn_binary)`` per wide row."""
     vocab = vocab or ft.fit_vocabulary(wide)
-    cols = ft.feature_columns(wide, vocab)
+    vals = ft.feature_values(wide, vocab)
     names = ft.feature_names(vocab)
-    return cols.select("customer_id", ft.as_map(cols, names).alias("features"), "churn_binary")
+    return vals.select("customer_id", ft.as_map(F.col("values"), names).alias("features"),
+                       "churn_binary")
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
