@@ -32,7 +32,6 @@ ADDON_TRUE = ["yes", "1", "true"]
 NO_SUPPORT = ["no", "0"]
 RISKY_PAYMENTS = ["Electronic check", "Mailed check"]
 
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_payload(payload: Column) -> Column:
@@ -45,7 +44,12 @@ def _get(v: Column, name: str) -> Column:
 
 
 def _kind(e: Column) -> Column:
-    return F.schema_of_variant(e)
+    """JSON type of a VARIANT value: 'STRING', 'BOOLEAN', 'NULL', 'ARRAY',
+    'OBJECT' or 'NUMBER'; NULL when absent."""
+    t = F.schema_of_variant(e)
+    return (F.when(t == "STRING", "STRING").when(t == "BOOLEAN", "BOOLEAN")
+            .when(t == "VOID", "NULL").when(t.startswith("ARRAY"), "ARRAY")
+            .when(t.startswith("OBJECT"), "OBJECT").when(t.isNotNull(), "NUMBER"))
 
 
 def _as_text(e: Column) -> Column:
@@ -56,6 +60,20 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
 
 
+def _typed(e: Column, kind: Column, integral: bool) -> tuple[Column, Column]:
+    target = "int" if integral else "double"
+    text = F.regexp_replace(_as_text(e), r"^\s+|\s+$", "")
+    pattern = INTEGER_PATTERN if integral else DECIMAL_PATTERN
+    value = (
+        F.when(e.isNull() | F.is_variant_null(e), F.lit(0.0))
+        .when(kind == "BOOLEAN", F.when(F.try_variant_get(e, "$", "boolean"), 1.0).otherwise(0.0))
+        .when(kind == "NUMBER", _finite(F.try_variant_get(e, "$", "double")))
+        .when(kind == "STRING", _finite(F.when(text.rlike(pattern), text.try_cast("double"))))
+    )
+    typed = value.try_cast("long").try_cast(target) if integral else value
+    return typed, typed.isNull()
+
+
 def numeric_value(v: Column, name: str, integral: bool) -> tuple[Column, Column]:
     """``(value, bad)`` of one numeric field under the serving rules.
 
@@ -73,7 +91,7 @@ def numeric_value(v: Column, name: str, integral: bool) -> tuple[Column, Column]
     value = (
         F.when(e.isNull() | F.is_variant_null(e), F.lit(0.0))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(e, "$", "boolean"), 1.0).otherwise(0.0))
-        .when(kind.rlike(_NUMBER_TYPE), _finite(as_number))
+        .when(kind == "NUMBER", _finite(as_number))
         .when(kind == "STRING", _finite(from_text))
     )
     typed = value.try_cast("long").try_cast(target) if integral else value
@@ -97,25 +115,32 @@ def string_value(v: Column, name: str) -> Column:
 def parse_frame(requests: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds the nine parsed numbers, the text fields and ``error``.
 
-    Parsing runs in stages (payload to VARIANT, VARIANT to typed fields, then
-    the error) so each value is computed once and every later expression reads
-    a column; the optimizer does not re-inline a costly expression that is
-    used more than once.
+    Parsing runs in stages (payload to VARIANT, VARIANT to one VARIANT per
+    field, fields to typed values, then the error) so each value is computed
+    once and every later expression reads a column; the optimizer does not
+    re-inline a costly expression that is used more than once.
     """
     staged = requests.withColumn("_v", parse_payload(F.col(payload)))
     v = F.col("_v")
+    staged = staged.withColumns({
+        "_is_object": F.coalesce(_kind(v) == "OBJECT", F.lit(False)),
+        "_v_null": v.isNull(),
+        **{f"_e_{f}": _get(v, f) for f in NUMERIC_FIELDS + TEXT_FIELDS},
+    }).drop("_v")
+    staged = staged.withColumns({f"_k_{f}": _kind(F.col(f"_e_{f}"))
+                                 for f in NUMERIC_FIELDS + TEXT_FIELDS})
     fields = {}
     for f in NUMERIC_FIELDS:
-        val, bad = numeric_value(v, f, integral=f in INT_FIELDS)
+        val, bad = _typed(F.col(f"_e_{f}"), F.col(f"_k_{f}"), integral=f in INT_FIELDS)
         fields[f"_{f}"] = val
-        fields[f"_{f}_bad"] = bad
     for f in TEXT_FIELDS:
-        fields[f"_{f}_text"] = text_value(v, f)
-        fields[f"_{f}_str"] = string_value(v, f)
-    fields["_is_object"] = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
-    fields["_v_null"] = v.isNull()
-    staged = staged.withColumns(fields).drop("_v")
-    bad_list = F.concat_ws(", ", *[F.when(F.col(f"_{f}_bad"), F.lit(f)) for f in NUMERIC_FIELDS])
+        e = F.col(f"_e_{f}")
+        fields[f"_{f}_text"] = F.when(~F.is_variant_null(e), _as_text(e))
+        fields[f"_{f}_str"] = F.when(F.col(f"_k_{f}") == "STRING", _as_text(e))
+    staged = staged.withColumns(fields).drop(
+        *[f"_e_{f}" for f in NUMERIC_FIELDS + TEXT_FIELDS],
+        *[f"_k_{f}" for f in NUMERIC_FIELDS + TEXT_FIELDS])
+    bad_list = F.concat_ws(", ", *[F.when(F.col(f"_{f}").isNull(), F.lit(f)) for f in NUMERIC_FIELDS])
     error = (F.when(F.col("_v_null"), F.lit("payload is missing or not valid JSON"))
              .when(~F.col("_is_object"), F.lit("payload is not a JSON object"))
              .when(bad_list != "", F.concat(F.lit("unparsable value for: "), bad_list)))
@@ -128,7 +153,7 @@ def parsed_names() -> list[str]:
     """Helper columns :func:`parse_frame` adds besides the nine numbers and error."""
     out = ["_is_object", "_v_null"]
     for f in NUMERIC_FIELDS:
-        out += [f"_{f}", f"_{f}_bad"]
+        out += [f"_{f}"]
     for f in TEXT_FIELDS:
         out += [f"_{f}_text", f"_{f}_str"]
     return out

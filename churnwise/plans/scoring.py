@@ -15,7 +15,7 @@ from churnwise.functions.requests import NUMERIC_FIELDS, parse_frame, serving_fe
 from churnwise.operators import features as ft
 from churnwise.operators import wide as wide_ops
 from churnwise.operators.linear_model import LinearModel, score_columns, top_reasons
-from churnwise.session import job_dir
+from churnwise.session import job_dir, spread
 from churnwise.sources import tables as tb
 
 
@@ -82,14 +82,14 @@ def top_reasons_offline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine numeric fields of every request, or an error."""
-    parsed = parse_frame(tb.score_requests(spark, data_dir))
+    parsed = parse_frame(spread(tb.score_requests(spark, data_dir)))
     return parsed.select("request_id", "customer_id", *NUMERIC_FIELDS, "error")
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features in model order for every request (NULL on error)."""
     model = load_model(spark, data_dir)
-    parsed = parse_frame(tb.score_requests(spark, data_dir))
+    parsed = parse_frame(spread(tb.score_requests(spark, data_dir)))
     return serving_feature_frame(parsed, list(model.features)).select(
         "request_id", "features", "error")
 
@@ -112,10 +112,10 @@ def score_requests_frame(requests: DataFrame, model: LinearModel) -> DataFrame:
 def score_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request as the prediction endpoint would; write JSON records."""
     model = load_model(spark, data_dir)
-    answers = score_requests_frame(tb.score_requests(spark, data_dir), model)
+    answers = score_requests_frame(spread(tb.score_requests(spark, data_dir)), model)
     out = out_dir or job_dir(spark, "score_request_batch")
     answers.write.mode("overwrite").json(out)
-    return answers
+    return spark.read.schema(answers.schema).json(out)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -66,3 +66,18 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)
+
+
+def spread(df):
+    """Spread a batch input over the cluster's cores when its scan is coarser.
+
+    Few large row groups give few scan tasks; for CPU-heavy per-row work
+    (JSON parsing) a round-robin repartition is cheaper than idle cores.
+    With many input splits (the usual case at scale) nothing changes.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
