@@ -335,3 +335,115 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settings_json(d: dict) -> str:
     return json.dumps(d, sort_keys=True)
+
+
+# -- comparison and selection -------------------------------------------------
+def _knn_scores(test: DataFrame, train: DataFrame) -> DataFrame:
+    q = test.withColumn("qid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    r = train.withColumn("rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    nn = knn(q.select("qid", "vec"), r.select("rid", "vec"), K_NEIGHBOURS)
+    votes = nn.join(r.select("rid", F.col(LABEL).alias("_y")), "rid").groupBy("qid") \
+        .agg(F.avg("_y").alias("churn_probability"))
+    return q.join(votes, "qid").select("customer_id", LABEL, "churn_probability")
+
+
+def train_compare_models(spark: SparkSession, data_dir: str, sets: dict | None = None):
+    """Fit the four models on the balanced train set; score the test rows.
+
+    Returns ``(leaderboard, scored)``: one row per model with accuracy,
+    precision, recall, F1 and ROC-AUC (by F1 descending), and the test scores.
+    """
+    from churnwise.operators import metrics as mt
+    sets = sets or prepared_sets(spark, data_dir)
+    train, test = sets["train"], sets["test"]
+    n = train.count()
+    makers = {
+        "Logistic Regression": lambda: md.logistic(1.0, n),
+        "Random Forest": lambda: md.random_forest(),
+        "Gradient Boosting": lambda: md.boosting(),
+    }
+
+    def fit_score(name):
+        fitted = makers[name]().fit(md.with_vector(train))
+        return md.positive_probability(fitted, test).select(
+            F.lit(name).alias("model"), "customer_id", LABEL, "churn_probability")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        parts = list(pool.map(fit_score, list(makers)))
+    parts.append(_knn_scores(test, train).select(F.lit("KNN").alias("model"), "customer_id", LABEL,
+                                                 "churn_probability"))
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    scored = scored.checkpoint(eager=True)
+    board = (mt.binary_metrics(mt.confusion_counts(scored))
+             .join(mt.roc_auc(scored), "model")
+             .orderBy(F.col("f1").desc(), "model"))
+    return board, scored
+
+
+def _forest_for(s):
+    return md.random_forest(s[0], s[1], max(1, s[2] // 2))
+
+
+def _boosting_for(s):
+    return md.boosting(s[0], s[1], s[2])
+
+
+def _logistic_for(n):
+    def make(s):
+        return md.logistic(s[0], n)
+    return make
+
+
+def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Shortlist the two best models by test F1, tune them, keep and save the best.
+
+    KNN has no search, so it is skipped when shortlisted and never wins.  The
+    kept model is saved with its scaler, feature order and name.
+    """
+    out = out_dir or job_dir(spark, "selected_model")
+    sets = prepared_sets(spark, data_dir)
+    board, _ = train_compare_models(spark, data_dir, sets)
+    shortlist = [r["model"] for r in board.limit(2).collect()]
+    folds_df = folds_op(sets["train"].withColumn("_h", content_hash(
+        SEED, F.col("kind"), F.col("customer_id"), F.col("vec"), F.col(LABEL))), LABEL, 3) \
+        .drop("_h").checkpoint(eager=True)
+    n = sets["train"].count()
+    candidates = []
+    for name in shortlist:
+        if name == "Random Forest":
+            grid = [(t, d, m) for t in (50, 100) for d in (10, 20) for m in (2, 5)]
+            settings = random.Random(SEED).sample(grid, 4)
+            make = _forest_for
+            keys = ("num_trees", "max_depth", "min_samples_split")
+        elif name == "Gradient Boosting":
+            grid = [(r, d, lr, l2) for r in (100, 200, 300) for d in (3, 5, 7)
+                    for lr in (0.01, 0.05, 0.1) for l2 in (1.0, 5.0, 10.0)]
+            settings = random.Random(SEED).sample(grid, 10)
+            make = _boosting_for
+            keys = ("num_rounds", "max_depth", "learning_rate", "l2_penalty")
+        elif name == "Logistic Regression":
+            settings = [(c,) for c in (0.01, 0.1, 1.0, 10.0, 100.0)]
+            make = _logistic_for(n * 2 / 3)
+            keys = ("c",)
+        else:
+            continue
+        _, best = _search(settings, make, folds_df)
+        chosen = settings[best]
+        final = (md.logistic(chosen[0], n) if name == "Logistic Regression" else make(chosen))
+        fitted = final.fit(md.with_vector(sets["train"]))
+        f1 = md.f1_of(md.positive_probability(fitted, sets["test"]))
+        candidates.append((f1, name, dict(zip(keys, chosen)), fitted))
+    if not candidates:
+        raise ValueError("no shortlisted model has a search")
+    f1, name, chosen, fitted = max(candidates, key=lambda c: c[0])
+    fitted.write().overwrite().save(f"{out}/model")
+    sets["scaler"].to_frame(spark).write.mode("overwrite").parquet(f"{out}/scaler")
+    spark.createDataFrame([(name, json.dumps(sets["names"]))], "model_name string, feature_order string") \
+        .write.mode("overwrite").parquet(f"{out}/meta")
+    report = spark.createDataFrame([(c[1], settings_json(c[2]), float(c[0])) for c in candidates],
+                                   "model string, settings string, test_f1 double")
+    report.write.mode("overwrite").parquet(f"{out}/tuned_scores")
+    return spark.createDataFrame([(name, settings_json(chosen), float(f1))],
+                                 "model string, settings string, test_f1 double")

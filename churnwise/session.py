@@ -81,3 +81,16 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_by_value(module) -> None:
+    """Pickle ``module``'s functions and classes by value into Python tasks.
+
+    Tasks then run without the package installed on the executors (no
+    ``--py-files`` needed); only NumPy and pandas must be present there.
+    """
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
