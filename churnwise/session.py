@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,10 +63,6 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return base
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)
-
-
 def spread(df):
     """Spread a batch input over the cluster's cores when its scan is coarser.
 
