@@ -32,7 +32,7 @@ from churnwise.sources import tables as tb
 
 LABEL = "churn_binary"
 K_NEIGHBOURS = 15
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 # -- rows ------------------------------------------------------------------
