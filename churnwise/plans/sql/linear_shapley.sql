@@ -1,0 +1,96 @@
+WITH lv_gender AS (SELECT s.gender AS gender FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_multiple_lines AS (SELECT v.multiple_lines AS multiple_lines FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_internet_service AS (SELECT v.internet_service AS internet_service FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_online_security AS (SELECT v.online_security AS online_security FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_online_backup AS (SELECT v.online_backup AS online_backup FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_device_protection AS (SELECT v.device_protection AS device_protection FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_tech_support AS (SELECT v.tech_support AS tech_support FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_streaming_tv AS (SELECT v.streaming_tv AS streaming_tv FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_streaming_movies AS (SELECT v.streaming_movies AS streaming_movies FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_payment_method AS (SELECT a.payment_method AS payment_method FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+lv_tenure_group AS (SELECT CASE WHEN s.tenure > -1 AND s.tenure <= 12 THEN '0-12' WHEN s.tenure > 12 AND s.tenure <= 24 THEN '13-24' WHEN s.tenure > 24 AND s.tenure <= 48 THEN '25-48' WHEN s.tenure > 48 AND s.tenure <= 1000 THEN '49+' END AS tenure_group FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id),
+wide AS (
+  SELECT row_number() OVER () AS rid, s.customer_id,
+
+         COALESCE(CAST(s.senior_citizen AS DOUBLE), 0.0) AS "senior_citizen",
+         COALESCE(CASE WHEN s.partner = 'Yes' THEN 1.0 ELSE 0.0 END, 0.0) AS "partner",
+         COALESCE(CASE WHEN s.dependents = 'Yes' THEN 1.0 ELSE 0.0 END, 0.0) AS "dependents",
+         COALESCE(CAST(s.tenure AS DOUBLE), 0.0) AS "tenure",
+         COALESCE(CASE WHEN a.paperless_billing = 'Yes' THEN 1.0 ELSE 0.0 END, 0.0) AS "paperless_billing",
+         COALESCE(a.monthly_charges, 0.0) AS "monthly_charges",
+         COALESCE(COALESCE(a.total_charges, 0.0), 0.0) AS "total_charges",
+         COALESCE(CASE WHEN v.phone_service = 'Yes' THEN 1.0 ELSE 0.0 END, 0.0) AS "phone_service",
+         COALESCE(CAST((CASE WHEN v.online_security = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN v.online_backup = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN v.device_protection = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN v.tech_support = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN v.streaming_tv = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN v.streaming_movies = 'Yes' THEN 1 ELSE 0 END) AS DOUBLE), 0.0) AS "total_services",
+         COALESCE(CASE WHEN s.tenure > 0 THEN COALESCE(a.total_charges, 0.0) / s.tenure ELSE a.monthly_charges END, 0.0) AS "avg_monthly_spend_ratio",
+         COALESCE(CASE WHEN s.tenure < 12 AND a.contract = 'Month-to-month' AND v.tech_support = 'No' THEN 1.0 ELSE 0.0 END, 0.0) AS "combined_risk_flag",
+         COALESCE(CASE WHEN a.payment_method IN ('Electronic check', 'Mailed check') THEN 1.0 ELSE 0.0 END, 0.0) AS "payment_risk_flag",
+         COALESCE(CASE a.contract WHEN 'Month-to-month' THEN 0.0 WHEN 'One year' THEN 1.0 WHEN 'Two year' THEN 2.0 END, 0.0) AS "contract_ordinal",
+         CASE WHEN s.gender = 'Male' AND 'Male' > (SELECT min(gender) FROM lv_gender) THEN 1.0 ELSE 0.0 END AS "gender_Male",
+         CASE WHEN v.multiple_lines = 'No phone service' AND 'No phone service' > (SELECT min(multiple_lines) FROM lv_multiple_lines) THEN 1.0 ELSE 0.0 END AS "multiple_lines_No phone service",
+         CASE WHEN v.multiple_lines = 'Yes' AND 'Yes' > (SELECT min(multiple_lines) FROM lv_multiple_lines) THEN 1.0 ELSE 0.0 END AS "multiple_lines_Yes",
+         CASE WHEN v.internet_service = 'Fiber optic' AND 'Fiber optic' > (SELECT min(internet_service) FROM lv_internet_service) THEN 1.0 ELSE 0.0 END AS "internet_service_Fiber optic",
+         CASE WHEN v.internet_service = 'No' AND 'No' > (SELECT min(internet_service) FROM lv_internet_service) THEN 1.0 ELSE 0.0 END AS "internet_service_No",
+         CASE WHEN v.online_security = 'No internet service' AND 'No internet service' > (SELECT min(online_security) FROM lv_online_security) THEN 1.0 ELSE 0.0 END AS "online_security_No internet service",
+         CASE WHEN v.online_security = 'Yes' AND 'Yes' > (SELECT min(online_security) FROM lv_online_security) THEN 1.0 ELSE 0.0 END AS "online_security_Yes",
+         CASE WHEN v.online_backup = 'No internet service' AND 'No internet service' > (SELECT min(online_backup) FROM lv_online_backup) THEN 1.0 ELSE 0.0 END AS "online_backup_No internet service",
+         CASE WHEN v.online_backup = 'Yes' AND 'Yes' > (SELECT min(online_backup) FROM lv_online_backup) THEN 1.0 ELSE 0.0 END AS "online_backup_Yes",
+         CASE WHEN v.device_protection = 'No internet service' AND 'No internet service' > (SELECT min(device_protection) FROM lv_device_protection) THEN 1.0 ELSE 0.0 END AS "device_protection_No internet service",
+         CASE WHEN v.device_protection = 'Yes' AND 'Yes' > (SELECT min(device_protection) FROM lv_device_protection) THEN 1.0 ELSE 0.0 END AS "device_protection_Yes",
+         CASE WHEN v.tech_support = 'No internet service' AND 'No internet service' > (SELECT min(tech_support) FROM lv_tech_support) THEN 1.0 ELSE 0.0 END AS "tech_support_No internet service",
+         CASE WHEN v.tech_support = 'Yes' AND 'Yes' > (SELECT min(tech_support) FROM lv_tech_support) THEN 1.0 ELSE 0.0 END AS "tech_support_Yes",
+         CASE WHEN v.streaming_tv = 'No internet service' AND 'No internet service' > (SELECT min(streaming_tv) FROM lv_streaming_tv) THEN 1.0 ELSE 0.0 END AS "streaming_tv_No internet service",
+         CASE WHEN v.streaming_tv = 'Yes' AND 'Yes' > (SELECT min(streaming_tv) FROM lv_streaming_tv) THEN 1.0 ELSE 0.0 END AS "streaming_tv_Yes",
+         CASE WHEN v.streaming_movies = 'No internet service' AND 'No internet service' > (SELECT min(streaming_movies) FROM lv_streaming_movies) THEN 1.0 ELSE 0.0 END AS "streaming_movies_No internet service",
+         CASE WHEN v.streaming_movies = 'Yes' AND 'Yes' > (SELECT min(streaming_movies) FROM lv_streaming_movies) THEN 1.0 ELSE 0.0 END AS "streaming_movies_Yes",
+         CASE WHEN a.payment_method = 'Credit card (automatic)' AND 'Credit card (automatic)' > (SELECT min(payment_method) FROM lv_payment_method) THEN 1.0 ELSE 0.0 END AS "payment_method_Credit card (automatic)",
+         CASE WHEN a.payment_method = 'Electronic check' AND 'Electronic check' > (SELECT min(payment_method) FROM lv_payment_method) THEN 1.0 ELSE 0.0 END AS "payment_method_Electronic check",
+         CASE WHEN a.payment_method = 'Mailed check' AND 'Mailed check' > (SELECT min(payment_method) FROM lv_payment_method) THEN 1.0 ELSE 0.0 END AS "payment_method_Mailed check",
+         CASE WHEN CASE WHEN s.tenure > -1 AND s.tenure <= 12 THEN '0-12' WHEN s.tenure > 12 AND s.tenure <= 24 THEN '13-24' WHEN s.tenure > 24 AND s.tenure <= 48 THEN '25-48' WHEN s.tenure > 48 AND s.tenure <= 1000 THEN '49+' END = '13-24' AND '13-24' > (SELECT min(tenure_group) FROM lv_tenure_group) THEN 1.0 ELSE 0.0 END AS "tenure_group_13-24",
+         CASE WHEN CASE WHEN s.tenure > -1 AND s.tenure <= 12 THEN '0-12' WHEN s.tenure > 12 AND s.tenure <= 24 THEN '13-24' WHEN s.tenure > 24 AND s.tenure <= 48 THEN '25-48' WHEN s.tenure > 48 AND s.tenure <= 1000 THEN '49+' END = '25-48' AND '25-48' > (SELECT min(tenure_group) FROM lv_tenure_group) THEN 1.0 ELSE 0.0 END AS "tenure_group_25-48",
+         CASE WHEN CASE WHEN s.tenure > -1 AND s.tenure <= 12 THEN '0-12' WHEN s.tenure > 12 AND s.tenure <= 24 THEN '13-24' WHEN s.tenure > 24 AND s.tenure <= 48 THEN '25-48' WHEN s.tenure > 48 AND s.tenure <= 1000 THEN '49+' END = '49+' AND '49+' > (SELECT min(tenure_group) FROM lv_tenure_group) THEN 1.0 ELSE 0.0 END AS "tenure_group_49+"
+  FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id
+), u AS (
+  UNPIVOT wide ON "senior_citizen", "partner", "dependents", "tenure", "paperless_billing", "monthly_charges", "total_charges", "phone_service", "total_services", "avg_monthly_spend_ratio", "combined_risk_flag", "payment_risk_flag", "contract_ordinal", "gender_Male", "multiple_lines_No phone service", "multiple_lines_Yes", "internet_service_Fiber optic", "internet_service_No", "online_security_No internet service", "online_security_Yes", "online_backup_No internet service", "online_backup_Yes", "device_protection_No internet service", "device_protection_Yes", "tech_support_No internet service", "tech_support_Yes", "streaming_tv_No internet service", "streaming_tv_Yes", "streaming_movies_No internet service", "streaming_movies_Yes", "payment_method_Credit card (automatic)", "payment_method_Electronic check", "payment_method_Mailed check", "tenure_group_13-24", "tenure_group_25-48", "tenure_group_49+" INTO NAME feature VALUE x
+), long AS (
+  SELECT u.rid, u.customer_id, w.feature, w.position, u.x,
+         (u.x - w.train_mean) / w.train_std AS z, w.coefficient, w.background_mean
+  FROM u JOIN model_weights w ON w.feature = u.feature
+)
+SELECT any_value(customer_id) AS customer_id, list(coefficient * (z - background_mean) ORDER BY position) AS shapley_values
+FROM long GROUP BY rid
