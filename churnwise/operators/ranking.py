@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.numeric import int_div
+
 SEED = 42
 BUCKET_BITS = 16
 
@@ -75,31 +77,103 @@ def class_counts(df: DataFrame, label: str) -> dict[int, int]:
             df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
+    """Each row ``count_col`` times (rows with a count of 0 vanish).
+
+    Counts up to ``chunk`` expand in place.  Larger counts (a hot group of
+    identical rows) are first cut into chunks that are spread round-robin over
+    the cluster, so no single task generates the whole group; every array
+    built is at most ``chunk`` long.
+    """
+    n = F.col(count_col)
+    small = df.where(n <= chunk).withColumn("_i", F.explode(F.sequence(F.lit(1), n)))
+    big = (df.where(n > chunk)
+           .withColumn("_c", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))))
+           .repartition("_c")
+           .withColumn("_i", F.explode(F.sequence(
+               F.lit(1), F.least(F.lit(chunk).cast("long"), n - F.col("_c") * chunk))))
+           .drop("_c"))
+    return small.where(n > 0).unionByName(big).drop("_i", count_col)
+
+
+def _compressed_ranks(df: DataFrame, label: str, hash_col: str,
+                      bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Distinct rows with ``_copies`` and ``_start``: the 0-based position of
+    their first copy within the class, in seeded hash order.
+
+    Identical rows are counted map-side first, so a group of copies is one row
+    from then on; slices of the hash range give each bucket's offset as in
+    :func:`class_ranks`, and a window within each slice sums copies.
+    """
+    cols = df.columns
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    shift = 64 - bucket_bits
+    bucketed = groups.withColumn("_bucket",
+                                 F.shiftrightunsigned(F.col(hash_col), shift).cast("int"))
+    hist = bucketed.groupBy(label, "_bucket").agg(F.sum("_copies").alias("_n"))
+    before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = hist.select(label, "_bucket",
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    order = F.col(hash_col).bitwiseXOR(F.lit(-(1 << 63)))
+    within = (Window.partitionBy(label, "_bucket").orderBy(order, *[c for c in cols if c != hash_col
+                                                                     and c != label])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (bucketed.join(F.broadcast(offsets), [label, "_bucket"])
+            .withColumn("_start", F.col("_offset")
+                        + F.coalesce(F.sum("_copies").over(within), F.lit(0)))
+            .drop("_bucket", "_offset"))
+
+
 def stratified_split(df: DataFrame, label: str, hash_col: str = "_h",
                      test_fraction: float = 0.2) -> DataFrame:
-    """Adds ``split`` ('train' or 'test') with exact per-class quotas."""
+    """Adds ``split`` ('train' or 'test') with exact per-class quotas.
+
+    Rows are ordered by seeded content hash within their class; the first
+    ``quota`` go to train.  Copies of one row share a hash, so a group of
+    copies is split arithmetically (``quota - start`` of them train) and
+    expanded back, never ranked one by one.
+    """
     quotas = split_quotas(class_counts(df, label), test_fraction)
-    ranked = class_ranks(df, label, hash_col)
     quota = F.lit(0)
     for k, q in quotas.items():
         quota = F.when(F.col(label) == k, F.lit(q)).otherwise(quota)
-    return ranked.withColumn("split", F.when(F.col("_rank") < quota, "train").otherwise("test")) \
-        .drop("_rank")
+    ranked = _compressed_ranks(df, label, hash_col)
+    train = F.least(F.greatest(quota - F.col("_start"), F.lit(0)), F.col("_copies"))
+    parts = ranked.withColumn("_parts", F.array(
+        F.struct(F.lit("train").alias("split"), train.alias("_n")),
+        F.struct(F.lit("test").alias("split"), (F.col("_copies") - train).alias("_n"))))
+    exploded = parts.select(*df.columns, F.explode("_parts").alias("_p")) \
+        .select(*df.columns, "_p.split", "_p._n")
+    return repeat_rows(exploded, "_n")
 
 
 def stratified_folds(df: DataFrame, label: str, folds: int = 3, hash_col: str = "_h") -> DataFrame:
     """Adds ``fold``: position in the class-by-class concatenation, modulo ``folds``.
 
     Within a class, fold sizes differ by at most one, and so do the totals.
+    A group of copies occupying positions ``[a, a + n)`` contributes to fold
+    ``f`` the number of those positions congruent to ``f``.
     """
     counts = class_counts(df, label)
     start, offset = {}, 0
     for k in sorted(counts):
         start[k] = offset
         offset += counts[k]
-    base = F.lit(0)
+    base = F.lit(0).cast("long")
     for k, s in start.items():
-        base = F.when(F.col(label) == k, F.lit(s)).otherwise(base)
-    ranked = class_ranks(df, label, hash_col)
-    return ranked.withColumn("fold", F.pmod(base + F.col("_rank"), F.lit(folds)).cast("int")) \
-        .drop("_rank")
+        base = F.when(F.col(label) == k, F.lit(s).cast("long")).otherwise(base)
+    ranked = _compressed_ranks(df, label, hash_col)
+    a = base + F.col("_start")
+    b = a + F.col("_copies")
+
+    def below(x, f):
+        # positions p in [0, x) with p % folds == f
+        return int_div(x - f + (folds - 1), F.lit(folds).cast("long"))
+
+    parts = ranked.withColumn("_parts", F.array(*[
+        F.struct(F.lit(f).alias("fold"), (below(b, f) - below(a, f)).alias("_n"))
+        for f in range(folds)]))
+    exploded = parts.select(*df.columns, F.explode("_parts").alias("_p")) \
+        .select(*df.columns, F.col("_p.fold").cast("int").alias("fold"), "_p._n")
+    return repeat_rows(exploded, "_n")

@@ -111,3 +111,24 @@ def test_logistic_gradient_is_zero(spark):
     grad_w = w + 1.0 * x.T @ (p - y)
     grad_b = (p - y).sum()
     assert np.abs(grad_w).max() < 1e-4 and abs(grad_b) < 1e-4
+
+
+def test_split_and_folds_with_a_hot_group_of_copies(spark):
+    # one made-up customer row repeated 30,000 times plus ordinary rows
+    hot = [("hot", 1, 1.0)] * 30000
+    rest = [(f"c{i}", int(i % 4 == 0), float(i % 5)) for i in range(2000)]
+    df = spark.createDataFrame(hot + rest, "customer_id string, label int, x double")
+    df = df.withColumn("_h", content_hash(42, F.col("customer_id"), F.col("x"), F.col("label")))
+    counts = {r["label"]: r["count"] for r in df.groupBy("label").count().collect()}
+    quotas = split_quotas(counts)
+    out = stratified_split(df, "label")
+    assert out.count() == df.count()
+    got = {r["label"]: r["count"] for r in out.where("split = 'train'").groupBy("label").count().collect()}
+    assert got == quotas
+    folds = stratified_folds(df, "label", 3)
+    assert folds.count() == df.count()
+    per = {}
+    for r in folds.groupBy("label", "fold").count().collect():
+        per.setdefault(r["label"], []).append(r["count"])
+    for sizes in per.values():
+        assert max(sizes) - min(sizes) <= 1
