@@ -132,3 +132,22 @@ def test_split_and_folds_with_a_hot_group_of_copies(spark):
         per.setdefault(r["label"], []).append(r["count"])
     for sizes in per.values():
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_knn_answers_every_copy_of_a_repeated_query(spark):
+    rng = np.random.default_rng(11)
+    refs = {i: rng.normal(size=4).round(1).tolist() for i in range(300)}
+    same = rng.normal(size=4).round(1).tolist()
+    q = {1000 + i: same for i in range(60)}
+    q[5000] = rng.normal(size=4).round(1).tolist()
+    qdf = spark.createDataFrame(list(q.items()), "qid long, vec array<double>")
+    rdf = spark.createDataFrame(list(refs.items()), "rid long, vec array<double>")
+    got = knn(qdf, rdf, 15, pivots=6, block_rows=40).collect()
+    want = _brute(q, refs, 15, False)
+    by_q = {}
+    for row in got:
+        by_q.setdefault(row["qid"], []).append((row["rank"], row["distance"]))
+    assert set(by_q) == set(q)
+    for qi, lst in by_q.items():
+        assert [r for r, _ in sorted(lst)] == list(range(1, 16))
+        assert np.allclose([d for _, d in sorted(lst)], want[qi], atol=1e-9)
