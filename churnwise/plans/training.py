@@ -447,3 +447,18 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     report.write.mode("overwrite").parquet(f"{out}/tuned_scores")
     return spark.createDataFrame([(name, settings_json(chosen), float(f1))],
                                  "model string, settings string, test_f1 double")
+
+
+def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The model leaderboard: four models fitted on the balanced train set.
+
+    Logistic regression (C = 1), a 100-tree forest, 15-nearest-neighbour
+    voting and 100-round boosting are scored on the held-out test rows; one
+    row per model with accuracy, precision, recall, F1 and ROC-AUC, by F1
+    descending.  The table is also exported as one headered CSV file.
+    """
+    out = out_dir or job_dir(spark, "model_comparison")
+    board, _ = train_compare_models(spark, data_dir)
+    board.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    return spark.read.schema(board.schema).option("header", True).csv(out) \
+        .orderBy(F.col("f1").desc(), "model")
