@@ -70,8 +70,3 @@ def cents_mean(total_cents: Column, count: Column) -> Column:
 
 def cents_to_money(total_cents: Column) -> Column:
     return total_cents.cast("double") / F.lit(100.0)
-
-
-def yes_flag(c: Column) -> Column:
-    """1 when the value is exactly 'Yes', else 0 (NULL and other spellings)."""
-    return F.when(c == "Yes", 1).otherwise(0)

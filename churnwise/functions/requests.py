@@ -74,43 +74,8 @@ def _typed(e: Column, kind: Column, integral: bool) -> tuple[Column, Column]:
     return typed, typed.isNull()
 
 
-def numeric_value(v: Column, name: str, integral: bool) -> tuple[Column, Column]:
-    """``(value, bad)`` of one numeric field under the serving rules.
-
-    Absent or JSON null gives 0; a number its value (truncated toward zero for
-    integral fields); true/false 1/0; a string its trimmed number (a finite
-    decimal, or an integer literal for integral fields).  Anything else is bad.
-    """
-    e = _get(v, name)
-    kind = _kind(e)
-    target = "int" if integral else "double"
-    text = F.regexp_replace(_as_text(e), r"^\s+|\s+$", "")
-    as_number = F.try_variant_get(e, "$", "double")
-    pattern = INTEGER_PATTERN if integral else DECIMAL_PATTERN
-    from_text = F.when(text.rlike(pattern), text.try_cast("double"))
-    value = (
-        F.when(e.isNull() | F.is_variant_null(e), F.lit(0.0))
-        .when(kind == "BOOLEAN", F.when(F.try_variant_get(e, "$", "boolean"), 1.0).otherwise(0.0))
-        .when(kind == "NUMBER", _finite(as_number))
-        .when(kind == "STRING", _finite(from_text))
-    )
-    typed = value.try_cast("long").try_cast(target) if integral else value
-    bad = typed.isNull()
-    return typed, bad
-
-
-def text_value(v: Column, name: str) -> Column:
-    """A field's text as the serving rules read it: JSON strings as they are,
-    other JSON values as their JSON text; NULL when absent or JSON null."""
-    e = _get(v, name)
-    return F.when(~F.is_variant_null(e), _as_text(e))
 
 
-def string_value(v: Column, name: str) -> Column:
-    """A field's value only when it is a JSON string."""
-    e = _get(v, name)
-    return F.when(_kind(e) == "STRING", _as_text(e))
-
 
 def parse_frame(requests: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds the nine parsed numbers, the text fields and ``error``.
@@ -149,15 +114,6 @@ def parse_frame(requests: DataFrame, payload: str = "payload") -> DataFrame:
                                for f in NUMERIC_FIELDS})
 
 
-def parsed_names() -> list[str]:
-    """Helper columns :func:`parse_frame` adds besides the nine numbers and error."""
-    out = ["_is_object", "_v_null"]
-    for f in NUMERIC_FIELDS:
-        out += [f"_{f}"]
-    for f in TEXT_FIELDS:
-        out += [f"_{f}_text", f"_{f}_str"]
-    return out
-
 
 def serving_feature_frame(parsed: DataFrame, names: list[str]) -> DataFrame:
     """Adds ``features`` (array<double> in ``names`` order; NULL on error).

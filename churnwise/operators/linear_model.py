@@ -102,9 +102,6 @@ class LinearModel:
         return self.intercept + sum(c * b for c, b in zip(self.coefficients, self.background))
 
 
-def vector_of(values: Column, n: int) -> list[Column]:
-    return [values[j] for j in range(n)]
-
 
 def top_reasons(attributions: Column, names: Sequence[str], k: int = 3,
                 wording: str = "serving") -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.sources.extract import normalize
-from churnwise.sources.schemas import EXTRACT_RENAMES
 
 STORED_TABLES = ["subscribers", "accounts", "services", "churn_status"]
 

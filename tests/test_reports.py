@@ -48,7 +48,7 @@ def test_repeated_keys_multiply(spark):
 
 
 def test_empty_segment_gives_zero_and_null(spark, tmp_path):
-    import shutil, os
+
     from churnwise.sources.schemas import TABLES
     d = tmp_path / "t"
     d.mkdir()
