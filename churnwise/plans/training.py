@@ -462,3 +462,16 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     board.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
     return spark.read.schema(board.schema).option("header", True).csv(out) \
         .orderBy(F.col("f1").desc(), "model")
+
+
+def load_selected(spark: SparkSession, path: str):
+    """A model saved by :func:`select_model`: ``(model, scaler frame, name, features)``."""
+    from pyspark.ml.classification import (
+        GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel,
+    )
+    meta = spark.read.parquet(f"{path}/meta").collect()[0]
+    loader = {"Logistic Regression": LogisticRegressionModel,
+              "Random Forest": RandomForestClassificationModel,
+              "Gradient Boosting": GBTClassificationModel}[meta["model_name"]]
+    return (loader.load(f"{path}/model"), spark.read.parquet(f"{path}/scaler"),
+            meta["model_name"], json.loads(meta["feature_order"]))
