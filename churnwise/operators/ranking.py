@@ -77,23 +77,29 @@ def class_counts(df: DataFrame, label: str) -> dict[int, int]:
             df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10_000,
+                index_col: str | None = None) -> DataFrame:
     """Each row ``count_col`` times (rows with a count of 0 vanish).
 
     Counts up to ``chunk`` expand in place.  Larger counts (a hot group of
-    identical rows) are first cut into chunks that are spread round-robin over
-    the cluster, so no single task generates the whole group; every array
-    built is at most ``chunk`` long.
+    identical rows) are first cut into chunks that are spread over the
+    cluster, so no single task generates the whole group; every array built
+    is at most ``chunk`` long.  With ``index_col`` each copy also gets its
+    0-based copy number, which does not depend on partitioning.
     """
-    n = F.col(count_col)
-    small = df.where(n <= chunk).withColumn("_i", F.explode(F.sequence(F.lit(1), n)))
+    n = F.col(count_col).cast("long")
+    small = (df.where((n > 0) & (n <= chunk))
+             .withColumn("_c", F.lit(0).cast("long"))
+             .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), n))))
     big = (df.where(n > chunk)
-           .withColumn("_c", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))))
+           .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
            .repartition("_c")
            .withColumn("_i", F.explode(F.sequence(
-               F.lit(1), F.least(F.lit(chunk).cast("long"), n - F.col("_c") * chunk))))
-           .drop("_c"))
-    return small.where(n > 0).unionByName(big).drop("_i", count_col)
+               F.lit(1).cast("long"), F.least(F.lit(chunk).cast("long"), n - F.col("_c") * chunk)))))
+    out = small.unionByName(big)
+    if index_col:
+        out = out.withColumn(index_col, F.col("_c") * chunk + F.col("_i") - 1)
+    return out.drop("_c", "_i", count_col)
 
 
 def _compressed_ranks(df: DataFrame, label: str, hash_col: str,

@@ -140,11 +140,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row plus synthetic minority rows until the classes are equal."""
-    rows = numbered(model_vectors(spark, data_dir), "customer_id", "vec", LABEL)
-    out = smote_op(rows.select("rid", "_h", LABEL, "vec"))
-    ids = rows.select("rid", "customer_id")
-    return (out.join(ids, "rid", "left")
-            .select("kind", "customer_id", LABEL, F.col("vec").alias("features")))
+    out = smote_op(model_vectors(spark, data_dir))
+    return out.select("kind", "customer_id", LABEL, F.col("vec").alias("features"))
 
 
 # -- models --------------------------------------------------------------------
@@ -199,10 +196,8 @@ def prepared_sets(spark: SparkSession, data_dir: str) -> dict:
     scaler = fit_scaler(train_raw, "vec", names)
     train_scaled = train_raw.withColumn("vec", scaler.transform(F.col("vec")))
     test_scaled = test_raw.withColumn("vec", scaler.transform(F.col("vec")))
-    rows = numbered(train_scaled, "customer_id", "vec", LABEL)
-    balanced = smote_op(rows.select("rid", "_h", LABEL, "vec"))
-    balanced = (balanced.join(rows.select("rid", "customer_id"), "rid", "left")
-                .select("kind", "customer_id", LABEL, "vec").checkpoint(eager=True))
+    balanced = smote_op(train_scaled.select("customer_id", LABEL, "vec")) \
+        .select("kind", "customer_id", LABEL, "vec").checkpoint(eager=True)
     return {"train": balanced, "test": test_scaled, "test_unscaled": test_raw,
             "scaler": scaler, "names": names}
 

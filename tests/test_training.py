@@ -151,3 +151,24 @@ def test_knn_answers_every_copy_of_a_repeated_query(spark):
     for qi, lst in by_q.items():
         assert [r for r, _ in sorted(lst)] == list(range(1, 16))
         assert np.allclose([d for _, d in sorted(lst)], want[qi], atol=1e-9)
+
+
+def test_smote_with_a_hot_group_of_minority_copies(spark):
+    rng = np.random.default_rng(8)
+    rows = [(f"n{i}", 0, rng.normal(size=3).round(2).tolist()) for i in range(3000)]
+    rows += [("hot", 1, [0.5, 0.5, 0.5])] * 800  # one made-up minority row repeated
+    rows += [(f"p{i}", 1, rng.normal(size=3).round(2).tolist()) for i in range(200)]
+    df = spark.createDataFrame(rows, "customer_id string, churn_binary int, vec array<double>")
+    out = smote(df)
+    counts = {r["churn_binary"]: r["count"] for r in out.groupBy("churn_binary").count().collect()}
+    assert counts[0] == counts[1] == 3000
+    synth = out.where("kind = 'synthetic'")
+    assert synth.where("customer_id is not null").count() == 0
+    mino = np.array([v for _, y, v in rows if y == 1])
+    lo, hi = mino.min(0), mino.max(0)
+    for r in synth.collect():
+        v = np.array(r["vec"])
+        assert (v >= lo - 1e-12).all() and (v <= hi + 1e-12).all()
+    again = smote(df.repartition(5))
+    key = lambda d: sorted(tuple(round(x, 12) for x in r["vec"]) for r in d.where("kind = 'synthetic'").collect())
+    assert key(out) == key(again)
