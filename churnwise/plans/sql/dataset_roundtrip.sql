@@ -1,0 +1,58 @@
+WITH w AS (
+  SELECT row_number() OVER () AS rid, s.customer_id, s.gender, s.senior_citizen, s.partner, s.dependents, s.tenure,
+         a.contract, a.paperless_billing, a.payment_method, a.monthly_charges, a.total_charges,
+         v.phone_service, v.multiple_lines, v.internet_service, v.online_security, v.online_backup,
+         v.device_protection, v.tech_support, v.streaming_tv, v.streaming_movies, c.churn,
+         CASE WHEN s.tenure > -1 AND s.tenure <= 12 THEN '0-12'
+              WHEN s.tenure > 12 AND s.tenure <= 24 THEN '13-24'
+              WHEN s.tenure > 24 AND s.tenure <= 48 THEN '25-48'
+              WHEN s.tenure > 48 AND s.tenure <= 1000 THEN '49+' END AS tenure_group
+  FROM subscribers s
+  JOIN accounts a ON s.customer_id = a.customer_id
+  JOIN services v ON s.customer_id = v.customer_id
+  JOIN churn_status c ON s.customer_id = c.customer_id
+), nominal AS (
+  SELECT rid, customer_id, col, val FROM w
+  UNPIVOT INCLUDE NULLS (val FOR col IN (gender, multiple_lines, internet_service, online_security,
+      online_backup, device_protection, tech_support, streaming_tv, streaming_movies, payment_method,
+      tenure_group))
+), levels AS (
+  SELECT col, level FROM (
+    SELECT col, val AS level, row_number() OVER (PARTITION BY col ORDER BY val) AS k
+    FROM (SELECT DISTINCT col, val FROM nominal WHERE val IS NOT NULL)
+  ) WHERE k > 1
+), dummies AS (
+  SELECT n.rid, n.customer_id, l.col || '_' || l.level AS name,
+         CASE WHEN n.val = l.level THEN 1 ELSE 0 END AS flag
+  FROM nominal n JOIN levels l ON n.col = l.col
+), scalars AS (
+  SELECT rid, customer_id, CASE WHEN churn = 'Yes' THEN 1 ELSE 0 END AS churn_binary, name, x FROM (
+    SELECT rid, customer_id, churn,
+           CAST(senior_citizen AS DOUBLE) AS senior_citizen,
+           CASE WHEN partner = 'Yes' THEN 1.0 ELSE 0.0 END AS partner,
+           CASE WHEN dependents = 'Yes' THEN 1.0 ELSE 0.0 END AS dependents,
+           CAST(tenure AS DOUBLE) AS tenure,
+           CASE WHEN paperless_billing = 'Yes' THEN 1.0 ELSE 0.0 END AS paperless_billing,
+           monthly_charges,
+           COALESCE(total_charges, 0.0) AS total_charges,
+           CASE WHEN phone_service = 'Yes' THEN 1.0 ELSE 0.0 END AS phone_service,
+           CAST((CASE WHEN online_security = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN online_backup = 'Yes' THEN 1 ELSE 0 END)
+              + (CASE WHEN device_protection = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN tech_support = 'Yes' THEN 1 ELSE 0 END)
+              + (CASE WHEN streaming_tv = 'Yes' THEN 1 ELSE 0 END) + (CASE WHEN streaming_movies = 'Yes' THEN 1 ELSE 0 END) AS DOUBLE) AS total_services,
+           CASE WHEN tenure > 0 THEN COALESCE(total_charges, 0.0) / tenure ELSE monthly_charges END AS avg_monthly_spend_ratio,
+           CASE WHEN tenure < 12 AND contract = 'Month-to-month' AND tech_support = 'No' THEN 1.0 ELSE 0.0 END AS combined_risk_flag,
+           CASE WHEN payment_method IN ('Electronic check', 'Mailed check') THEN 1.0 ELSE 0.0 END AS payment_risk_flag,
+           CASE contract WHEN 'Month-to-month' THEN 0.0 WHEN 'One year' THEN 1.0 WHEN 'Two year' THEN 2.0 END AS contract_ordinal
+    FROM w
+  ) UNPIVOT INCLUDE NULLS (x FOR name IN (senior_citizen, partner, dependents, tenure, paperless_billing,
+      monthly_charges, total_charges, phone_service, total_services, avg_monthly_spend_ratio,
+      combined_risk_flag, payment_risk_flag, contract_ordinal))
+), features AS (
+  SELECT rid, customer_id, churn_binary, name, x FROM scalars
+  UNION ALL
+  SELECT d.rid, d.customer_id, s.churn_binary, d.name, CAST(d.flag AS DOUBLE)
+  FROM dummies d JOIN (SELECT DISTINCT rid, churn_binary FROM scalars) s ON d.rid = s.rid
+)
+SELECT any_value(customer_id) AS customer_id, map_from_entries(list((name, x))) AS features,
+       CAST(any_value(churn_binary) AS INTEGER) AS churn_binary
+FROM features GROUP BY rid
