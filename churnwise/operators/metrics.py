@@ -3,9 +3,9 @@
 Counts come from one grouped aggregate per model.  ROC quantities need, for
 every distinct score, how many positives and negatives score at least as high;
 a window ordered over all scores of a model would run in one task, so scores
-are cut into equal-width range buckets per model: bucket totals (a table of
-at most ``models x buckets`` rows) give each bucket's offset, and a window
-within each bucket adds the local running sums.
+are cut into equal-width buckets of the probability range: bucket totals (a
+table of at most ``models x buckets`` rows) give each bucket's offset, and a
+window within each bucket adds the local running sums.
 """
 
 from __future__ import annotations
@@ -84,22 +84,25 @@ def score_counts(scored: DataFrame, model: str = "model", label: str = "churn_bi
 
 def cumulative_from_top(counts: DataFrame, model: str = "model",
                         buckets: int = ROC_BUCKETS) -> DataFrame:
-    """Adds ``pos_ge``/``neg_ge`` (rows scoring >= score) and class totals.
-
-    Buckets are equal-width over each model's score range, numbered from the
-    top, so a bucket's offset is the sum of all buckets above it.
+    """Adds ``pos_ge``/``neg_ge`` (rows scoring >= score) and class totals ``P``/``N``.
+
+    Buckets are equal slices of the probability range [0, 1], numbered from
+    the top (scores outside it fall in the end buckets; only the order of
+    buckets matters for correctness).  Bucket totals form a table of at most
+    ``models x buckets`` rows, whose running sums give each bucket's offset
+    and whose sums give the class totals; it is broadcast back, and a window
+    within each bucket adds the local running sums.
     """
-    rng = counts.groupBy(model).agg(F.min("score").alias("lo"), F.max("score").alias("hi"),
-                                    F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    width = (F.col("hi") - F.col("lo")) / buckets
-    b = F.when(width > 0, F.least(F.floor((F.col("hi") - F.col("score")) / width),
-                                  F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    with_b = counts.join(F.broadcast(rng), model).withColumn("bucket", b)
+    b = F.least(F.greatest(F.floor((F.lit(1.0) - F.col("score")) * buckets), F.lit(0)),
+                F.lit(buckets - 1)).cast("int")
+    with_b = counts.withColumn("bucket", b)
     totals = with_b.groupBy(model, "bucket").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
     above = Window.partitionBy(model).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(model)
     offsets = totals.select(model, "bucket",
                             F.coalesce(F.sum("bp").over(above), F.lit(0)).alias("off_pos"),
-                            F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("off_neg"))
+                            F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("off_neg"),
+                            F.sum("bp").over(whole).alias("P"), F.sum("bn").over(whole).alias("N"))
     within = (Window.partitionBy(model, "bucket").orderBy(F.col("score").desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (with_b.join(F.broadcast(offsets), [model, "bucket"])

@@ -112,7 +112,8 @@ def _compressed_ranks(df: DataFrame, label: str, hash_col: str,
     :func:`class_ranks`, and a window within each slice sums copies.
     """
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # materialised once: the histogram and the ranking both read it
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
     shift = 64 - bucket_bits
     bucketed = groups.withColumn("_bucket",
                                  F.shiftrightunsigned(F.col(hash_col), shift).cast("int"))

@@ -69,18 +69,19 @@ def _holdout_ids(spark, data_dir) -> DataFrame:
 
 
 # -- split, folds, scaling, balance -------------------------------------------
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hashed_rows(spark, data_dir) -> DataFrame:
+    """Feature rows with their seeded content hash, written once for multi-pass jobs."""
     rows, _ = feature_rows(spark, data_dir)
-    hashed = rows.withColumn("_h", content_hash(SEED, F.col("customer_id"), F.col("values"),
-                                                F.col(LABEL)))
-    return split_op(hashed, LABEL).select("customer_id", LABEL, "split")
+    return rows.select("customer_id", LABEL, "values", content_hash(
+        SEED, F.col("customer_id"), F.col("values"), F.col(LABEL)).alias("_h")).checkpoint(eager=True)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_op(_hashed_rows(spark, data_dir), LABEL).select("customer_id", LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = feature_rows(spark, data_dir)
-    hashed = rows.withColumn("_h", content_hash(SEED, F.col("customer_id"), F.col("values"),
-                                                F.col(LABEL)))
-    return folds_op(hashed, LABEL, 3).select("customer_id", LABEL, "fold")
+    return folds_op(_hashed_rows(spark, data_dir), LABEL, 3).select("customer_id", LABEL, "fold")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row plus synthetic minority rows until the classes are equal."""
-    out = smote_op(model_vectors(spark, data_dir))
+    out = smote_op(model_vectors(spark, data_dir).checkpoint(eager=True))
     return out.select("kind", "customer_id", LABEL, F.col("vec").alias("features"))
 
 
@@ -189,7 +190,8 @@ def prepared_sets(spark: SparkSession, data_dir: str) -> dict:
     model = _model(spark, data_dir)
     names = list(model.features)
     raw = model_vectors(spark, data_dir, scaled=False)
-    hashed = raw.withColumn("_h", content_hash(SEED, F.col("customer_id"), F.col("vec"), F.col(LABEL)))
+    hashed = raw.withColumn("_h", content_hash(SEED, F.col("customer_id"), F.col("vec"),
+                                               F.col(LABEL))).checkpoint(eager=True)
     split = split_op(hashed, LABEL).drop("_h").checkpoint(eager=True)
     train_raw = split.where(F.col("split") == "train").drop("split")
     test_raw = split.where(F.col("split") == "test").drop("split")
