@@ -181,11 +181,11 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- preparation -------------------------------------------------------------
-def prepared_sets(spark: SparkSession, data_dir: str) -> dict:
-    """Split, fit the scaler on train, scale both, oversample the scaled train set.
+def split_sets(spark: SparkSession, data_dir: str) -> dict:
+    """Seeded stratified split of the model vectors, with a scaler fitted on train.
 
-    Returns the balanced train set (``kind, customer_id, churn_binary, vec``),
-    the scaled and unscaled test sets, the scaler and the feature names.
+    Returns unscaled and scaled train and test sets (``customer_id,
+    churn_binary, vec``), the scaler and the feature names.
     """
     model = _model(spark, data_dir)
     names = list(model.features)
@@ -196,14 +196,25 @@ def prepared_sets(spark: SparkSession, data_dir: str) -> dict:
     train_raw = split.where(F.col("split") == "train").drop("split")
     test_raw = split.where(F.col("split") == "test").drop("split")
     scaler = fit_scaler(train_raw, "vec", names)
-    train_scaled = train_raw.withColumn("vec", scaler.transform(F.col("vec")))
-    test_scaled = test_raw.withColumn("vec", scaler.transform(F.col("vec")))
-    balanced = smote_op(train_scaled.select("customer_id", LABEL, "vec")) \
-        .select("kind", "customer_id", LABEL, "vec").checkpoint(eager=True)
-    return {"train": balanced, "test": test_scaled, "test_unscaled": test_raw,
+    return {"train_unscaled": train_raw, "test_unscaled": test_raw,
+            "train_scaled": train_raw.withColumn("vec", scaler.transform(F.col("vec"))),
+            "test": test_raw.withColumn("vec", scaler.transform(F.col("vec"))),
             "scaler": scaler, "names": names}
 
 
+def prepared_sets(spark: SparkSession, data_dir: str) -> dict:
+    """Split, fit the scaler on train, scale both, oversample the scaled train set.
+
+    Returns the balanced train set (``kind, customer_id, churn_binary, vec``),
+    the scaled and unscaled test sets, the scaler and the feature names.
+    """
+    sets = split_sets(spark, data_dir)
+    balanced = smote_op(sets["train_scaled"].select("customer_id", LABEL, "vec")) \
+        .select("kind", "customer_id", LABEL, "vec").checkpoint(eager=True)
+    return {"train": balanced, "test": sets["test"], "test_unscaled": sets["test_unscaled"],
+            "scaler": sets["scaler"], "names": sets["names"]}
+
+
 def prepare_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the balanced train set, scaled and unscaled test sets and the scaler."""
     out = out_dir or job_dir(spark, "prepared")
