@@ -45,4 +45,9 @@ def test_roundtrip_rereads_and_overwrites(spark, data_dir, tmp_path):
     from churnwise.plans.features import feature_table
     direct = feature_table(spark, data_dir, str(tmp_path / "ft"))
     assert direct.schema == again.schema
-    assert again.exceptAll(direct).count() == 0 and direct.exceptAll(again).count() == 0
+    from pyspark.sql import functions as F
+
+    def flat(df):
+        return df.select("customer_id", F.array_sort(F.map_entries("features")).alias("f"), "churn_binary")
+    assert flat(again).exceptAll(flat(direct)).count() == 0
+    assert flat(direct).exceptAll(flat(again)).count() == 0
