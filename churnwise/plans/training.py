@@ -32,7 +32,23 @@ from churnwise.sources import tables as tb
 
 LABEL = "churn_binary"
 K_NEIGHBOURS = 15
-PARALLEL_FITS = 8
+PARALLELISM_SETTING = "churnwise.search.parallelism"
+
+
+def parallel_fits(spark: SparkSession) -> int:
+    """How many model fits a search runs at once.
+
+    Small fits are bound by job scheduling rather than by cores, so twice
+    the default parallelism keeps the cluster busy; the session setting
+    ``churnwise.search.parallelism`` overrides it.
+    """
+    value = spark.conf.get(PARALLELISM_SETTING, None)
+    if value:
+        return max(1, int(value))
+    try:
+        return max(1, 2 * spark.sparkContext.defaultParallelism)
+    except Exception:
+        return 8
 
 
 # -- rows ------------------------------------------------------------------
@@ -256,14 +272,10 @@ def dataset_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 # -- searches ------------------------------------------------------------------
-def _cv_f1(train_folds: DataFrame, make, folds: int = 3) -> float:
-    scores = []
-    for f in range(folds):
-        fit_rows = train_folds.where(F.col("fold") != f)
-        val_rows = train_folds.where(F.col("fold") == f)
-        fitted = make().fit(md.with_vector(fit_rows))
-        scores.append(md.f1_of(md.positive_probability(fitted, val_rows)))
-    return sum(scores) / len(scores)
+def _fold_f1(train_folds: DataFrame, make, fold: int) -> float:
+    """F1 on one fold of a model fitted on the other folds."""
+    fitted = make().fit(md.with_vector(train_folds.where(F.col("fold") != fold)))
+    return md.f1_of(md.positive_probability(fitted, train_folds.where(F.col("fold") == fold)))
 
 
 def _balanced_folds(spark, data_dir):
@@ -273,9 +285,16 @@ def _balanced_folds(spark, data_dir):
     return folds_op(tr, LABEL, 3).drop("_h").checkpoint(eager=True), sets
 
 
-def _search(settings, make_for, folds_df):
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        scores = list(pool.map(lambda s: _cv_f1(folds_df, lambda: make_for(s)), settings))
+def _search(settings, make_for, folds_df, folds: int = 3):
+    """Mean F1 over the folds for each setting, and the index of the best.
+
+    Every (setting, fold) fit is an independent job; they run concurrently.
+    """
+    pairs = [(i, f) for i in range(len(settings)) for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallel_fits(folds_df.sparkSession)) as pool:
+        f1 = list(pool.map(lambda p: _fold_f1(folds_df, lambda: make_for(settings[p[0]]), p[1]),
+                           pairs))
+    scores = [sum(f1[i * folds:(i + 1) * folds]) / folds for i in range(len(settings))]
     best = max(range(len(settings)), key=lambda i: (scores[i], -i))
     return scores, best
 
@@ -325,16 +344,11 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     cs = [0.01, 0.1, 1.0, 10.0, 100.0]
     folds_df, _ = _balanced_folds(spark, data_dir)
     sizes = {f: folds_df.where(F.col("fold") != f).count() for f in range(3)}
-
-    def cv(c):
-        scores = []
-        for f in range(3):
-            fitted = md.logistic(c, sizes[f]).fit(md.with_vector(folds_df.where(F.col("fold") != f)))
-            scores.append(md.f1_of(md.positive_probability(fitted, folds_df.where(F.col("fold") == f))))
-        return sum(scores) / 3
-
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        scores = list(pool.map(cv, cs))
+    pairs = [(c, f) for c in cs for f in range(3)]
+    with ThreadPoolExecutor(max_workers=parallel_fits(spark)) as pool:
+        f1 = list(pool.map(lambda p: _fold_f1(folds_df, lambda: md.logistic(p[0], sizes[p[1]]), p[1]),
+                           pairs))
+    scores = [sum(f1[i * 3:(i + 1) * 3]) / 3 for i in range(len(cs))]
     best = max(range(len(cs)), key=lambda i: (scores[i], -i))
     md.logistic(cs[best], folds_df.count()).fit(md.with_vector(folds_df))
     return spark.createDataFrame([(c, s, i == best) for i, (c, s) in enumerate(zip(cs, scores))],
@@ -376,7 +390,7 @@ def train_compare_models(spark: SparkSession, data_dir: str, sets: dict | None =
         return md.positive_probability(fitted, test).select(
             F.lit(name).alias("model"), "customer_id", LABEL, "churn_probability")
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+    with ThreadPoolExecutor(max_workers=parallel_fits(spark)) as pool:
         parts = list(pool.map(fit_score, list(makers)))
     parts.append(_knn_scores(test, train).select(F.lit("KNN").alias("model"), "customer_id", LABEL,
                                                  "churn_probability"))
