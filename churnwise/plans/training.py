@@ -336,20 +336,28 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "l2_penalty double, mean_cv_f1 double, chosen boolean")
 
 
+PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
+
+
+def _logistic_search(folds_df: DataFrame, folds: int = 3):
+    """3-fold F1 of every penalty strength, each fit's ``regParam`` from its own rows."""
+    sizes = {f: folds_df.where(F.col("fold") != f).count() for f in range(folds)}
+    pairs = [(c, f) for c in PENALTIES for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallel_fits(folds_df.sparkSession)) as pool:
+        f1 = list(pool.map(lambda p: _fold_f1(folds_df, lambda: md.logistic(p[0], sizes[p[1]]), p[1]),
+                           pairs))
+    scores = [sum(f1[i * folds:(i + 1) * folds]) / folds for i in range(len(PENALTIES))]
+    best = max(range(len(PENALTIES)), key=lambda i: (scores[i], -i))
+    return list(PENALTIES), scores, best
+
+
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five penalty strengths by 3-fold F1; the best is refitted on all rows.
 
     ``regParam`` is recomputed from each fit's own row count.
     """
-    cs = [0.01, 0.1, 1.0, 10.0, 100.0]
     folds_df, _ = _balanced_folds(spark, data_dir)
-    sizes = {f: folds_df.where(F.col("fold") != f).count() for f in range(3)}
-    pairs = [(c, f) for c in cs for f in range(3)]
-    with ThreadPoolExecutor(max_workers=parallel_fits(spark)) as pool:
-        f1 = list(pool.map(lambda p: _fold_f1(folds_df, lambda: md.logistic(p[0], sizes[p[1]]), p[1]),
-                           pairs))
-    scores = [sum(f1[i * 3:(i + 1) * 3]) / 3 for i in range(len(cs))]
-    best = max(range(len(cs)), key=lambda i: (scores[i], -i))
+    cs, scores, best = _logistic_search(folds_df)
     md.logistic(cs[best], folds_df.count()).fit(md.with_vector(folds_df))
     return spark.createDataFrame([(c, s, i == best) for i, (c, s) in enumerate(zip(cs, scores))],
                                  "c double, mean_cv_f1 double, chosen boolean")
@@ -446,12 +454,15 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             make = _boosting_for
             keys = ("num_rounds", "max_depth", "learning_rate", "l2_penalty")
         elif name == "Logistic Regression":
-            settings = [(c,) for c in (0.01, 0.1, 1.0, 10.0, 100.0)]
-            make = _logistic_for(n * 2 / 3)
+            settings = [(c,) for c in PENALTIES]
+            make = _logistic_for(n)
             keys = ("c",)
         else:
             continue
-        _, best = _search(settings, make, folds_df)
+        if name == "Logistic Regression":
+            _, _, best = _logistic_search(folds_df)
+        else:
+            _, best = _search(settings, make, folds_df)
         chosen = settings[best]
         final = (md.logistic(chosen[0], n) if name == "Logistic Regression" else make(chosen))
         fitted = final.fit(md.with_vector(sets["train"]))
