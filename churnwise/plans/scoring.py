@@ -118,6 +118,22 @@ def score_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(answers.schema).json(out)
 
 
+def score_request_folder(spark: SparkSession, requests_path: str, model: LinearModel,
+                         out_dir: str, fmt: str = "json") -> DataFrame:
+    """Answer a folder of request records and write the answers as JSON records.
+
+    Records carry the request columns (``request_id``, ``customer_id``,
+    ``channel``, ``sent_at``, ``received_at``, ``payload``) and are read with
+    that declared schema; ``fmt`` is ``json`` (JSON lines) or ``parquet``.
+    """
+    from churnwise.sources.schemas import SCORE_REQUESTS
+    reader = spark.read.schema(SCORE_REQUESTS)
+    requests = reader.json(requests_path) if fmt == "json" else reader.parquet(requests_path)
+    answers = score_requests_frame(spread(requests), model)
+    answers.write.mode("overwrite").json(out_dir)
+    return spark.read.schema(answers.schema).json(out_dir)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Save the model state, load it back as a new job would, and score every row."""
     path = path or job_dir(spark, "model")

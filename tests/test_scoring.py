@@ -137,3 +137,13 @@ def test_model_roundtrip_scores_equal(spark, data_dir, tmp_path):
     a = scoring.score_customers(spark, data_dir).select("customer_id", "churn_probability", "risk_level")
     b = scoring.model_roundtrip(spark, data_dir, str(tmp_path / "model"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_json_request_folder_scores_like_the_table(spark, data_dir, tmp_path):
+    reqs = spark.read.parquet(os.path.join(data_dir, "score_requests.parquet"))
+    reqs.write.json(str(tmp_path / "requests"))
+    model = scoring.load_model(spark, data_dir)
+    got = scoring.score_request_folder(spark, str(tmp_path / "requests"), model, str(tmp_path / "answers"))
+    want = scoring.score_requests_frame(reqs, model)
+    assert got.count() == reqs.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
