@@ -299,19 +299,43 @@ def _search(settings, make_for, folds_df, folds: int = 3):
     return scores, best
 
 
+# Search spaces: forest (trees, depth, minimum rows to split a node), boosting
+# (rounds, depth, learning rate, L2 penalty on leaf weights) and how many
+# settings a randomised search draws from each.
+FOREST_GRID = [(t, d, m) for t in (50, 100) for d in (10, 20) for m in (2, 5)]
+BOOSTING_GRID = [(r, d, lr, l2) for r in (100, 200, 300) for d in (3, 5, 7)
+                 for lr in (0.01, 0.05, 0.1) for l2 in (1.0, 5.0, 10.0)]
+FOREST_DRAWS = 4
+BOOSTING_DRAWS = 10
+
+
+def forest_settings() -> list[tuple]:
+    return random.Random(SEED).sample(FOREST_GRID, FOREST_DRAWS)
+
+
+def boosting_settings() -> list[tuple]:
+    return random.Random(SEED).sample(BOOSTING_GRID, BOOSTING_DRAWS)
+
+
+def _forest_for(s):
+    """``min_samples_split`` 2 or 5 maps to ``minInstancesPerNode`` 1 or 2."""
+    return md.random_forest(s[0], s[1], max(1, s[2] // 2))
+
+
+def _boosting_for(s):
+    return md.boosting(s[0], s[1], s[2])
+
+
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four of eight forest settings by 3-fold F1; the best is refitted on all rows.
 
     ``min_samples_split`` 2 or 5 maps to MLlib's ``minInstancesPerNode`` 1 or 2
     (a split needs at least twice that many rows).
     """
-    grid = [(t, d, m) for t in (50, 100) for d in (10, 20) for m in (2, 5)]
-    settings = random.Random(SEED).sample(grid, 4)
+    settings = forest_settings()
     folds_df, _ = _balanced_folds(spark, data_dir)
-    scores, best = _search(settings, lambda s: md.random_forest(s[0], s[1], max(1, s[2] // 2)),
-                           folds_df)
-    s = settings[best]
-    md.random_forest(s[0], s[1], max(1, s[2] // 2)).fit(md.with_vector(folds_df))
+    scores, best = _search(settings, _forest_for, folds_df)
+    _forest_for(settings[best]).fit(md.with_vector(folds_df))
     rows = [(t, d, m, sc, i == best) for i, ((t, d, m), sc) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, min_samples_split int, "
                                        "mean_cv_f1 double, chosen boolean")
@@ -323,13 +347,10 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     MLlib's boosted trees have no L2 penalty on leaf weights, so
     ``l2_penalty`` is drawn and reported but does not change the fit.
     """
-    grid = [(r, d, lr, l2) for r in (100, 200, 300) for d in (3, 5, 7)
-            for lr in (0.01, 0.05, 0.1) for l2 in (1.0, 5.0, 10.0)]
-    settings = random.Random(SEED).sample(grid, 10)
+    settings = boosting_settings()
     folds_df, _ = _balanced_folds(spark, data_dir)
-    scores, best = _search(settings, lambda s: md.boosting(s[0], s[1], s[2]), folds_df)
-    s = settings[best]
-    md.boosting(s[0], s[1], s[2]).fit(md.with_vector(folds_df))
+    scores, best = _search(settings, _boosting_for, folds_df)
+    _boosting_for(settings[best]).fit(md.with_vector(folds_df))
     rows = [(r, d, lr, l2, sc, i == best)
             for i, ((r, d, lr, l2), sc) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(rows, "num_rounds int, max_depth int, learning_rate double, "
@@ -412,14 +433,6 @@ def train_compare_models(spark: SparkSession, data_dir: str, sets: dict | None =
     return board, scored
 
 
-def _forest_for(s):
-    return md.random_forest(s[0], s[1], max(1, s[2] // 2))
-
-
-def _boosting_for(s):
-    return md.boosting(s[0], s[1], s[2])
-
-
 def _logistic_for(n):
     def make(s):
         return md.logistic(s[0], n)
@@ -443,14 +456,11 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     candidates = []
     for name in shortlist:
         if name == "Random Forest":
-            grid = [(t, d, m) for t in (50, 100) for d in (10, 20) for m in (2, 5)]
-            settings = random.Random(SEED).sample(grid, 4)
+            settings = forest_settings()
             make = _forest_for
             keys = ("num_trees", "max_depth", "min_samples_split")
         elif name == "Gradient Boosting":
-            grid = [(r, d, lr, l2) for r in (100, 200, 300) for d in (3, 5, 7)
-                    for lr in (0.01, 0.05, 0.1) for l2 in (1.0, 5.0, 10.0)]
-            settings = random.Random(SEED).sample(grid, 10)
+            settings = boosting_settings()
             make = _boosting_for
             keys = ("num_rounds", "max_depth", "learning_rate", "l2_penalty")
         elif name == "Logistic Regression":
