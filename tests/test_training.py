@@ -60,7 +60,8 @@ def test_knn_matches_brute_force(spark, exclude):
         {1000 + i: rng.normal(size=5).round(1).tolist() for i in range(40)}
     qdf = spark.createDataFrame([(k, v) for k, v in q.items()], "qid long, vec array<double>")
     rdf = spark.createDataFrame([(k, v) for k, v in r.items()], "rid long, vec array<double>")
-    got = knn(qdf, rdf, 15, exclude_same_id=exclude, pivots=8, block_rows=50).collect()
+    got = knn(qdf, rdf, 15, exclude_same_id=exclude, pivots=8, block_rows=50,
+              query_block_rows=7).collect()
     by_q = {}
     for row in got:
         by_q.setdefault(row["qid"], []).append((row["rank"], row["distance"]))
