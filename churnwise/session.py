@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "churnwise", master: str | None = None) -> SparkSession:
@@ -33,24 +34,40 @@ def build_session(app_name: str = "churnwise", master: str | None = None) -> Spa
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    that setting is absent (a local run) is a fresh local folder created and
-    registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, or the one
+    the session was given with ``setCheckpointDir``.  A fresh local folder is
+    created only for a local master, where every task runs on this machine; a
+    cluster without the setting is refused, since its executors would each
+    write to a disk that the others cannot read.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        try:
-            current = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            current = None
-        if current:
-            path = current
-        else:
-            path = tempfile.mkdtemp(prefix="churnwise-")
-            spark.sparkContext.setCheckpointDir(path)
+        if not re.match(r"local(\[[^\]]*\])?$", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="churnwise-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read back.
+
+    Like a checkpoint it survives lost executors; unlike one it is compressed,
+    prunes columns and tells the planner its size.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder under the shared folder for one job's outputs.
 
