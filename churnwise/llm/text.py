@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +49,12 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: int,
             size += n or 0
         if batch.num_rows > start:
             yield batch.slice(start)
+
+
+def send_to_tasks(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Broadcast a bounded value; the returned function reads it within a task.
+
+    Its classes travel with it, so executors need not have this package.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
