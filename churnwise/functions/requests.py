@@ -8,7 +8,7 @@ apart without leaving the JVM.  Keys match exactly ('Tenure' is not
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
@@ -35,7 +35,11 @@ RISKY_PAYMENTS = ["Electronic check", "Mailed check"]
 
 
 def parse_payload(payload: Column) -> Column:
-    """The payload as a VARIANT; NULL when NULL or not valid JSON."""
+    """The payload as a VARIANT; NULL when NULL or not valid JSON.
+
+    A key that an object repeats is valid JSON; its last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(payload)
 
 

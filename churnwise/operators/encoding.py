@@ -1,8 +1,8 @@
 """Dummy encoding with a vocabulary learned from the whole table.
 
-Fitting collects the distinct non-NULL levels of each nominal column (one
-grouped aggregate of ``(column, level)``; only the levels reach the driver,
-and their number is checked against a cap).  Levels sort by code point and
+Fitting collects the distinct non-NULL levels of each nominal column in one
+aggregate.  Only these reach the driver, as one row no longer than the dummies
+that every output row carries.  Levels sort by code point and
 the first is dropped; each kept level becomes a 0/1 column named
 ``<column>_<level>``, with spaces, brackets and ``+`` kept.  Transforming is a
 single projection, so it runs inside whole-stage code generation and needs
@@ -17,8 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class OneHotVocabulary:
@@ -31,20 +29,9 @@ class OneHotVocabulary:
         return [f"{c}_{lv}" for c, kept in self.levels for lv in kept]
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True,
-                max_levels: int = MAX_LEVELS) -> OneHotVocabulary:
+def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> OneHotVocabulary:
     cols = list(columns)
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("level")) for c in cols
-    ])).alias("v")).select("v.*").where(F.col("level").isNotNull())
-    distinct = long.groupBy("c", "level").agg(F.lit(1).alias("one")).select("c", "level")
-    found = distinct.limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        raise ValueError(f"more than {max_levels} distinct levels across {cols}; "
-                         "refusing to one-hot encode a high-cardinality column")
-    by_col: dict[str, list[str]] = {c: [] for c in cols}
-    for r in found:
-        by_col[r["c"]].append(r["level"])
+    by_col = df.agg(*[F.collect_set(F.col(c).cast("string")).alias(c) for c in cols]).first()
     levels = []
     for c in cols:
         ordered = sorted(by_col[c])

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.numeric import int_div
+from churnwise.session import checkpointed
 
 SEED = 42
 BUCKET_BITS = 16
@@ -113,7 +114,7 @@ def _compressed_ranks(df: DataFrame, label: str, hash_col: str,
     """
     cols = df.columns
     # materialised once: the histogram and the ranking both read it
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).transform(checkpointed)
     shift = 64 - bucket_bits
     bucketed = groups.withColumn("_bucket",
                                  F.shiftrightunsigned(F.col(hash_col), shift).cast("int"))

@@ -39,6 +39,17 @@ def risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
                     mt.risk_level(F.col("churn_probability")).alias("risk_level"))
 
 
+def risk_level_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and risk level, the mean predicted probability beside the share that churned.
+
+    Rows without a probability are left out; levels without rows don't appear.
+    """
+    scored = _preds(spark, data_dir).where(F.col("churn_probability").isNotNull())
+    return (scored.groupBy("model", mt.risk_level(F.col("churn_probability")).alias("risk_level"))
+            .agg(F.count(F.lit(1)).alias("customers"), (100 * F.avg("churn_probability")).alias("mean_probability_pct"),
+                 (100.0 * F.count_if(F.col("churn_binary") == 1) / F.count(F.lit(1))).alias("churn_rate_pct")))
+
+
 JOBS = {
     "confusion_matrix": confusion_matrix,
     "binary_metrics": binary_metrics,

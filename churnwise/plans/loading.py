@@ -43,16 +43,12 @@ def normalize_churn_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.normalize(ingest_csv(spark, data_dir), "churn_status")
 
 
-def load_subscriber_tables(spark: SparkSession, repaired_extract: DataFrame,
-                           target_dir: str | None = None) -> DataFrame:
-    """Validate the extract's keys and replace the four stored tables.
+def load_subscriber_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the raw extract: its sound rows into the four stored tables, the others into ``refused_rows``.
 
-    Fails with :class:`~churnwise.sources.store.KeyViolationError`, writing
-    nothing, when a ``customerID`` is NULL or repeated.  ``target_dir``
-    defaults to a fresh folder under the shared checkpoint folder.
+    ``target_dir`` defaults to a fresh folder under the shared checkpoint folder.
     """
-    target = target_dir or job_dir(spark, "subscriber_tables")
-    return store.load_tables(spark, repaired_extract, target)
+    return store.load_tables(spark, ingest_csv(spark, data_dir), target_dir or job_dir(spark, "subscriber_tables"))
 
 
 def load_extract_file(spark: SparkSession, extract_path: str, target_dir: str,

@@ -109,6 +109,18 @@ def score_requests_frame(requests: DataFrame, model: LinearModel) -> DataFrame:
         "error")
 
 
+def stream_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: requests, those received over an hour after they were sent, and redeliveries.
+
+    Deliveries are first counted per request, so late ones count once.
+    """
+    late = F.unix_micros("received_at") - F.unix_micros("sent_at") > 3600 * 1_000_000
+    requests = tb.score_requests(spark, data_dir).groupBy("channel", "request_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.coalesce(F.bool_or(late), F.lit(False)).alias("late"))
+    return requests.groupBy("channel").agg(F.count(F.lit(1)).alias("requests"), F.count_if("late").alias("late_requests"),
+                                           (F.sum("deliveries") - F.count(F.lit(1))).alias("redeliveries"))
+
+
 def score_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request as the prediction endpoint would; write JSON records."""
     model = load_model(spark, data_dir)

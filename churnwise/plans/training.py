@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import features as ft
+from churnwise.operators import boosting
 from churnwise.operators import models as md
 from churnwise.operators import wide as wide_ops
 from churnwise.operators.linear_model import LinearModel
@@ -27,7 +28,7 @@ from churnwise.operators.ranking import (
 )
 from churnwise.operators.scaling import fit_scaler
 from churnwise.operators.smote import smote as smote_op
-from churnwise.session import job_dir
+from churnwise.session import checkpointed, job_dir
 from churnwise.sources import tables as tb
 
 LABEL = "churn_binary"
@@ -77,7 +78,7 @@ def model_vectors(spark: SparkSession, data_dir: str, scaled: bool = True) -> Da
 def numbered(df: DataFrame, *hash_cols: str) -> DataFrame:
     """Adds a seeded content hash ``_h`` and a unique ``rid``, checkpointed."""
     with_h = df.withColumn("_h", content_hash(SEED, *[F.col(c) for c in hash_cols]))
-    return with_h.withColumn("rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return with_h.withColumn("rid", F.monotonically_increasing_id()).transform(checkpointed)
 
 
 def _holdout_ids(spark, data_dir) -> DataFrame:
@@ -89,7 +90,7 @@ def _hashed_rows(spark, data_dir) -> DataFrame:
     """Feature rows with their seeded content hash, written once for multi-pass jobs."""
     rows, _ = feature_rows(spark, data_dir)
     return rows.select("customer_id", LABEL, "values", content_hash(
-        SEED, F.col("customer_id"), F.col("values"), F.col(LABEL)).alias("_h")).checkpoint(eager=True)
+        SEED, F.col("customer_id"), F.col("values"), F.col(LABEL)).alias("_h")).transform(checkpointed)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row plus synthetic minority rows until the classes are equal."""
-    out = smote_op(model_vectors(spark, data_dir).checkpoint(eager=True))
+    out = smote_op(model_vectors(spark, data_dir).transform(checkpointed))
     return out.select("kind", "customer_id", LABEL, F.col("vec").alias("features"))
 
 
@@ -207,8 +208,8 @@ def split_sets(spark: SparkSession, data_dir: str) -> dict:
     names = list(model.features)
     raw = model_vectors(spark, data_dir, scaled=False)
     hashed = raw.withColumn("_h", content_hash(SEED, F.col("customer_id"), F.col("vec"),
-                                               F.col(LABEL))).checkpoint(eager=True)
-    split = split_op(hashed, LABEL).drop("_h").checkpoint(eager=True)
+                                               F.col(LABEL))).transform(checkpointed)
+    split = split_op(hashed, LABEL).drop("_h").transform(checkpointed)
     train_raw = split.where(F.col("split") == "train").drop("split")
     test_raw = split.where(F.col("split") == "test").drop("split")
     scaler = fit_scaler(train_raw, "vec", names)
@@ -226,7 +227,7 @@ def prepared_sets(spark: SparkSession, data_dir: str) -> dict:
     """
     sets = split_sets(spark, data_dir)
     balanced = smote_op(sets["train_scaled"].select("customer_id", LABEL, "vec")) \
-        .select("kind", "customer_id", LABEL, "vec").checkpoint(eager=True)
+        .select("kind", "customer_id", LABEL, "vec").transform(checkpointed)
     return {"train": balanced, "test": sets["test"], "test_unscaled": sets["test_unscaled"],
             "scaler": sets["scaler"], "names": sets["names"]}
 
@@ -282,7 +283,7 @@ def _balanced_folds(spark, data_dir):
     sets = prepared_sets(spark, data_dir)
     tr = sets["train"].withColumn("_h", content_hash(SEED, F.col("kind"), F.col("customer_id"),
                                                       F.col("vec"), F.col(LABEL)))
-    return folds_op(tr, LABEL, 3).drop("_h").checkpoint(eager=True), sets
+    return folds_op(tr, LABEL, 3).drop("_h").transform(checkpointed), sets
 
 
 def _search(settings, make_for, folds_df, folds: int = 3):
@@ -342,15 +343,10 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten of 81 boosting settings by 3-fold F1; the best is refitted on all rows.
-
-    MLlib's boosted trees have no L2 penalty on leaf weights, so
-    ``l2_penalty`` is drawn and reported but does not change the fit.
-    """
+    """Ten of 81 boosting settings by 3-fold F1; the best is refitted on all rows."""
     settings = boosting_settings()
     folds_df, _ = _balanced_folds(spark, data_dir)
-    scores, best = _search(settings, _boosting_for, folds_df)
-    _boosting_for(settings[best]).fit(md.with_vector(folds_df))
+    scores, best = boosting.search(folds_df, settings, LABEL)
     rows = [(r, d, lr, l2, sc, i == best)
             for i, ((r, d, lr, l2), sc) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(rows, "num_rounds int, max_depth int, learning_rate double, "
@@ -390,8 +386,8 @@ def settings_json(d: dict) -> str:
 
 # -- comparison and selection -------------------------------------------------
 def _knn_scores(test: DataFrame, train: DataFrame) -> DataFrame:
-    q = test.withColumn("qid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    r = train.withColumn("rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    q = test.withColumn("qid", F.monotonically_increasing_id()).transform(checkpointed)
+    r = train.withColumn("rid", F.monotonically_increasing_id()).transform(checkpointed)
     nn = knn(q.select("qid", "vec"), r.select("rid", "vec"), K_NEIGHBOURS)
     votes = nn.join(r.select("rid", F.col(LABEL).alias("_y")), "rid").groupBy("qid") \
         .agg(F.avg("_y").alias("churn_probability"))
@@ -426,7 +422,7 @@ def train_compare_models(spark: SparkSession, data_dir: str, sets: dict | None =
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    scored = scored.checkpoint(eager=True)
+    scored = scored.transform(checkpointed)
     board = (mt.binary_metrics(mt.confusion_counts(scored))
              .join(mt.roc_auc(scored), "model")
              .orderBy(F.col("f1").desc(), "model"))
@@ -451,7 +447,7 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     shortlist = [r["model"] for r in board.limit(2).collect()]
     folds_df = folds_op(sets["train"].withColumn("_h", content_hash(
         SEED, F.col("kind"), F.col("customer_id"), F.col("vec"), F.col(LABEL))), LABEL, 3) \
-        .drop("_h").checkpoint(eager=True)
+        .drop("_h").transform(checkpointed)
     n = sets["train"].count()
     candidates = []
     for name in shortlist:

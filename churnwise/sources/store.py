@@ -2,55 +2,66 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.sources.extract import normalize
+from churnwise.session import checkpointed
 
 STORED_TABLES = ["subscribers", "accounts", "services", "churn_status"]
 
 
-class KeyViolationError(ValueError):
-    """The extract has NULL or repeated customer ids."""
+VERSION_SCHEMA = "version string, committed_at timestamp"
 
 
-def extract_key_problems(repaired: DataFrame, key: str = "customerID") -> DataFrame:
-    """One row: extract rows, keys that are NULL or repeated, and offending keys.
+def sort_out(repaired: DataFrame, key: str = "customerID") -> tuple[DataFrame, DataFrame]:
+    """The extract's sound rows, one for each id, and every other row with a ``reason``.
 
-    ``offending_keys`` counts distinct repeated ids plus one for NULL ids when
-    there are any.  The per-key count is a map-side partial aggregate, so a hot
-    id costs one row per task in the shuffle.
+    An id whose rows are all equal is loaded once and its further copies are
+    refused; an id with differing rows is refused in all of them, as are rows
+    without an id.  Equal rows are counted before anything is joined, so an id
+    with many copies costs one row per task.
     """
-    per_key = repaired.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
-        F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("repeated_keys"),
-        F.count_if(F.col(key).isNull()).alias("null_key_groups"),
-    )
+    columns = repaired.columns
+    counted = repaired.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).transform(checkpointed)
+    differing = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        key, F.lit(True).alias("_differs"))
+    judged = counted.join(differing, key, "left").withColumn(
+        "reason", F.when(F.col(key).isNull(), "no customer id").when(F.col("_differs"), "rows of this id differ"))
+    sound = judged.where("reason is null").select(*columns)
+    refused = (judged.withColumn("_refused", F.col("_copies") - F.col("reason").isNull().cast("long")).where("_refused > 0")
+               .withColumn("_copy", F.explode(F.expr("sequence(1L, _refused)")))
+               .select(*columns, F.coalesce("reason", F.lit("copy of a loaded row")).alias("reason")))
+    return sound, refused
 
 
 def load_tables(spark: SparkSession, repaired: DataFrame, target_dir: str) -> DataFrame:
-    """Validate keys, then write the four stored tables, replacing earlier versions.
+    """Write the four stored tables and ``refused_rows`` as a new version, then make it current.
 
-    Nothing is written unless every ``customerID`` is non-NULL and unique.  The
-    extract is checkpointed once so that validation and the four writes read
-    the same rows, and each table is written with ``overwrite`` so a rerun
-    replaces rather than appends.  Returns ``(table_name, rows_written)``.
+    All five go to a folder of their own, which counts only once its name is
+    added to the versions.  A failed run therefore leaves the earlier tables as
+    they were, and readers never see a mixture.  Returns ``(table_name,
+    rows_written)``.
     """
-    stable = repaired.checkpoint(eager=True)
-    problems = extract_key_problems(stable).collect()[0]
-    offending = (problems["repeated_keys"] or 0) + (problems["null_key_groups"] or 0)
-    if offending:
-        raise KeyViolationError(
-            f"refusing to load: {offending} customer id(s) offend "
-            f"({problems['repeated_keys']} repeated, {problems['null_rows']} NULL-id rows); "
-            "stored tables left unchanged")
-    rows = int(problems["rows"] or 0)
-    for table in STORED_TABLES:
-        normalize(stable, table).write.mode("overwrite").parquet(f"{target_dir}/{table}.parquet")
-    return spark.createDataFrame([(t, rows) for t in STORED_TABLES],
-                                 "table_name string, rows_written bigint")
+    sound, refused = sort_out(repaired)
+    sound, version = sound.transform(checkpointed), uuid.uuid4().hex
+    tables = {t: normalize(sound, t) for t in STORED_TABLES} | {"refused_rows": refused}
+    written = []
+    for name, rows in tables.items():
+        path = f"{target_dir}/tables/{version}/{name}.parquet"
+        rows.write.parquet(path)
+        written.append((name, spark.read.schema(rows.schema).parquet(path).count()))
+    (spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
+     .coalesce(1).write.mode("append").parquet(f"{target_dir}/versions"))
+    return spark.createDataFrame(written, "table_name string, rows_written bigint")
+
+
+def current_tables(spark: SparkSession, target_dir: str) -> str:
+    """The folder that holds the tables of the last finished load."""
+    last = spark.read.schema(VERSION_SCHEMA).parquet(f"{target_dir}/versions").orderBy(F.desc("committed_at"), "version").first()
+    return f"{target_dir}/tables/{last['version']}"
 
 
 def key_violations(subscribers: DataFrame, children: dict[str, DataFrame],

@@ -52,8 +52,9 @@ def start(spark: SparkSession, source_dir: str, model: LinearModel, out_dir: str
 def score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the stored requests until caught up; return all answers."""
     base = out_dir or job_dir(spark, "score_stream")
-    query = start(spark, data_dir, load_model(spark, data_dir), f"{base}/answers",
-                  f"{base}/checkpoint", file_glob="score_requests.parquet")
+    # A pattern matches the table both as a single file and as a folder of part files.
+    query = start(spark, f"{data_dir.rstrip('/')}/score_requests.parque[t]", load_model(spark, data_dir),
+                  f"{base}/answers", f"{base}/checkpoint")
     query.awaitTermination()
     if query.exception():
         raise query.exception()
