@@ -127,10 +127,16 @@ def _featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[str, tuple[int, int]] = {}
     for batch in in_slices(batches, 0):
         index, value = zip(*(text_features(t, seen) for t in batch.column(0).to_pylist()))
-        yield pa.RecordBatch.from_arrays([pa.array(index, pa.list_(pa.int64())), pa.array(value, pa.list_(pa.float64())),
+        yield pa.RecordBatch.from_arrays([pa.array([i.astype(np.int32) for i in index], pa.list_(pa.int32())),
+                                          pa.array([v.astype(np.float32) for v in value], pa.list_(pa.float32())),
                                           batch.column(1)], ["index", "value", "grade"])
 
 
+def _views(lists: pa.ListArray) -> list[np.ndarray]:
+    offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    return [values[a:b] for a, b in zip(offsets, offsets[1:])]
+
+
 def train_grades(docs: DataFrame, ratings: DataFrame, levels: int, most_rated: int = MOST_RATED) -> OrdinalModel:
     """Fit on rated documents; ``ratings`` has ``doc_id`` and ``grade`` from 0 to ``levels - 1``.
 
@@ -140,11 +146,13 @@ def train_grades(docs: DataFrame, ratings: DataFrame, levels: int, most_rated: i
     chosen = staged(ratings.where("grade is not null and doc_id is not null").select("doc_id", F.col("grade").cast("int"))
                     .orderBy(F.xxhash64("doc_id"), "grade").limit(most_rated), "ratings")
     rated = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
-             .mapInArrow(_featurised, "index array<long>, value array<double>, grade int").toArrow())
+             .mapInArrow(_featurised, "index array<int>, value array<float>, grade int").toArrow())
     if not rated.num_rows:
         return OrdinalModel(np.zeros(FEATURES), np.full(levels - 1, -30.0))
-    rows = [(np.asarray(i), np.asarray(v)) for i, v in zip(rated["index"].to_pylist(), rated["value"].to_pylist())]
-    order = sorted(range(len(rows)), key=lambda i: (len(rows[i][0]), rows[i][0].tolist(), rated["grade"][i].as_py()))
+    # Views of the collected arrays, in an order that does not depend on how the tables are split.
+    columns = (chain.from_iterable(_views(chunk) for chunk in rated[name].chunks) for name in ("index", "value"))
+    rows = list(zip(*columns))
+    order = sorted(range(len(rows)), key=lambda i: (len(rows[i][0]), crc32(rows[i][0].tobytes()), crc32(rows[i][1].tobytes())))
     return fit_ordinal([rows[i] for i in order], rated["grade"].to_numpy()[order], levels)
 
 
