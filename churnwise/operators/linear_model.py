@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.metrics import risk_level
 
-MAX_FEATURES = 10_000
 INTERCEPT = "intercept"
 
 
@@ -36,9 +35,7 @@ class LinearModel:
 
     @classmethod
     def from_weights(cls, weights: DataFrame, name: str = "Logistic Regression") -> "LinearModel":
-        rows = weights.orderBy("position").limit(MAX_FEATURES + 2).collect()
-        if len(rows) > MAX_FEATURES + 1:
-            raise ValueError("model weight table is too large to inline")
+        rows = weights.orderBy("position").collect()
         inter = [r for r in rows if r["feature"] == INTERCEPT]
         feats = [r for r in rows if r["feature"] != INTERCEPT]
         return cls(

@@ -3,17 +3,21 @@
 Counts come from one grouped aggregate per model.  ROC quantities need, for
 every distinct score, how many positives and negatives score at least as high;
 a window ordered over all scores of a model would run in one task, so scores
-are cut into equal-width buckets of the probability range: bucket totals (a
+are cut into buckets of equal width in log-odds, which also tell apart the many
+scores near 0 and 1: bucket totals (a
 table of at most ``models x buckets`` rows) give each bucket's offset, and a
 window within each bucket adds the local running sums.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROC_BUCKETS = 1024
+LEAST_ODDS = 1e-9
 
 
 def _safe_div(a: Column, b: Column) -> Column:
@@ -86,15 +90,16 @@ def cumulative_from_top(counts: DataFrame, model: str = "model",
                         buckets: int = ROC_BUCKETS) -> DataFrame:
     """Adds ``pos_ge``/``neg_ge`` (rows scoring >= score) and class totals ``P``/``N``.
 
-    Buckets are equal slices of the probability range [0, 1], numbered from
-    the top (scores outside it fall in the end buckets; only the order of
-    buckets matters for correctness).  Bucket totals form a table of at most
+    Buckets are equal slices of the log-odds, numbered from the top (scores
+    beyond ``LEAST_ODDS`` of 0 and 1 fall in the end buckets; only the order
+    of buckets matters for correctness).  Bucket totals form a table of at most
     ``models x buckets`` rows, whose running sums give each bucket's offset
     and whose sums give the class totals; it is broadcast back, and a window
     within each bucket adds the local running sums.
     """
-    b = F.least(F.greatest(F.floor((F.lit(1.0) - F.col("score")) * buckets), F.lit(0)),
-                F.lit(buckets - 1)).cast("int")
+    p = F.least(F.greatest("score", F.lit(LEAST_ODDS)), F.lit(1 - LEAST_ODDS))
+    widest = -math.log(LEAST_ODDS)
+    b = F.floor((widest - F.log(p / (1 - p))) / (2 * widest) * (buckets - 1)).cast("int")
     with_b = counts.withColumn("bucket", b)
     totals = with_b.groupBy(model, "bucket").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
     above = Window.partitionBy(model).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +123,7 @@ def roc_curve(scored: DataFrame, model: str = "model", **kw) -> DataFrame:
         model, F.col("score").alias("threshold"),
         F.when(F.col("N") > 0, F.col("neg_ge") / F.col("N")).alias("fpr"),
         F.when(F.col("P") > 0, F.col("pos_ge") / F.col("P")).alias("tpr"),
-    ).orderBy(model, F.col("threshold").desc())
+    )
 
 
 def roc_auc(scored: DataFrame, model: str = "model", **kw) -> DataFrame:

@@ -4,13 +4,16 @@ and join the stored tables into the wide view."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.operators import wide as wide_ops
+from churnwise.operators.changes import table_changes
 from churnwise.operators.features import fill_missing as fill_missing_op
 from churnwise.session import job_dir
 from churnwise.sources import extract as ex
 from churnwise.sources import store
 from churnwise.sources import tables as tb
+from churnwise.sources.schemas import EXTRACT_RENAMES, WIDE_COLUMNS
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +73,16 @@ def customer_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_ops.from_tables(spark, data_dir, weighted=False)
 
 
+def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customers a new extract adds, lacks or changes against the stored tables, and in what."""
+    # Copies of a label row say nothing new, and would multiply in the join.
+    stored = wide_ops.wide_view(tb.subscribers(spark, data_dir), tb.accounts(spark, data_dir),
+                                tb.services(spark, data_dir), tb.churn_status(spark, data_dir).distinct())
+    names = {new: old for renames in EXTRACT_RENAMES.values() for old, new in renames}
+    new = ingest_csv(spark, data_dir).select(*[F.col(names[c]).alias(c) for c in WIDE_COLUMNS])
+    return table_changes(stored, new, "customer_id", WIDE_COLUMNS[1:])
+
+
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with every missing total charge set to 0."""
     return fill_missing_op(tb.accounts(spark, data_dir))

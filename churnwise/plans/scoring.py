@@ -8,14 +8,17 @@ requests are scored from their JSON payloads (serving rules).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.requests import NUMERIC_FIELDS, parse_frame, serving_feature_frame
 from churnwise.operators import features as ft
 from churnwise.operators import wide as wide_ops
 from churnwise.operators.linear_model import LinearModel, score_columns, top_reasons
-from churnwise.session import job_dir, spread
+from churnwise.operators.ranking import repeat_rows
+from churnwise.session import job_dir, spread, staged
 from churnwise.sources import tables as tb
 
 
@@ -23,19 +26,33 @@ def load_model(spark: SparkSession, data_dir: str) -> LinearModel:
     return LinearModel.from_weights(tb.model_weights(spark, data_dir))
 
 
+def weighted_inputs(spark: SparkSession, data_dir: str, features: Sequence[str],
+                    keep: Sequence[str] = ("customer_id", "copies")) -> DataFrame:
+    """The named features (absent or NULL as 0) as ``x``, one row for each ``copies`` equal wide rows.
+
+    The joined tables are written once; the levels to encode and the features
+    are both read from there.
+    """
+    wide = staged(wide_ops.from_tables(spark, data_dir), "wide")
+    vocab = ft.fit_vocabulary(wide)
+    x = ft.pick(F.col("values"), ft.feature_names(vocab), features)
+    return ft.feature_values(wide, vocab, keep).select(*keep, x.alias("x"))
+
+
 def model_inputs(spark: SparkSession, data_dir: str, model: LinearModel) -> DataFrame:
     """``customer_id`` and the model's features (absent or NULL as 0) per wide row."""
-    wide = wide_ops.from_tables(spark, data_dir, weighted=False)
-    vocab = ft.fit_vocabulary(wide)
-    vals = ft.feature_values(wide, vocab)
-    x = ft.pick(F.col("values"), ft.feature_names(vocab), model.features)
-    return vals.select("customer_id", x.alias("x"))
+    return repeat_rows(weighted_inputs(spark, data_dir, model.features), "copies")
 
 
 def _x(model: LinearModel):
     return [F.col("x")[j] for j in range(len(model.features))]
 
 
+def model_probability(model: LinearModel) -> Column:
+    """The unrounded churn probability of a row with features ``x``."""
+    return model.probability(model.scaled(_x(model)))
+
+
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability, risk band and three reasons for every feature-table row."""
     model = load_model(spark, data_dir)
@@ -45,6 +62,22 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         s["risk_level"].alias("risk_level"), s["top_reasons"].alias("top_reasons"))
 
 
+def retention_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who have not churned, by the monthly revenue their churn would be expected to cost.
+
+    A customer with several rows is listed once, by the costliest.
+    """
+    model = load_model(spark, data_dir)
+    rows = weighted_inputs(spark, data_dir, model.features, keep=("customer_id", "monthly_charges", "churned")).where("churned = 0")
+    p, answer = model_probability(model), score_columns(model, _x(model))
+    scored = rows.select("customer_id", F.struct(
+        (p * F.coalesce("monthly_charges", F.lit(0.0))).alias("expected_monthly_loss"), p.alias("p"),
+        *[answer[c].alias(c) for c in ("churn_probability", "risk_level", "top_reasons")]).alias("row"))
+    return (scored.groupBy("customer_id").agg(F.max("row").alias("row"))
+            .select("customer_id", *[f"row.{c}" for c in ("expected_monthly_loss", "churn_probability", "risk_level", "top_reasons")])
+            .orderBy(F.col("expected_monthly_loss").desc()))
+
+
 def linear_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Shapley values of the logit for every feature-table row."""
     model = load_model(spark, data_dir)
@@ -94,14 +127,15 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "features", "error")
 
 
-def score_requests_frame(requests: DataFrame, model: LinearModel) -> DataFrame:
+def score_requests_frame(requests: DataFrame, model: LinearModel,
+                         keep: Sequence[str] = ("request_id", "customer_id")) -> DataFrame:
     """Answers for a frame of requests; the projection used by batch and stream."""
     parsed = parse_frame(requests)
-    staged = serving_feature_frame(parsed, list(model.features)).select(
-        "request_id", "customer_id", F.col("features").alias("x"), "error")
+    inputs = serving_feature_frame(parsed, list(model.features)).select(
+        *keep, F.col("features").alias("x"), "error")
     s = score_columns(model, _x(model))
-    return staged.select(
-        "request_id", "customer_id",
+    return inputs.select(
+        *keep,
         s["churn_probability"].alias("churn_probability"),
         s["risk_level"].alias("risk_level"),
         F.when(F.col("error").isNull(), s["top_reasons"])

@@ -23,16 +23,18 @@ from churnwise.operators import wide as wide_ops
 from churnwise.operators.linear_model import LinearModel
 from churnwise.operators.neighbors import knn
 from churnwise.operators.ranking import (
-    SEED, class_counts, content_hash, split_quotas, stratified_folds as folds_op,
+    SEED, class_counts, content_hash, repeat_rows, split_quotas, stratified_folds as folds_op,
     stratified_split as split_op,
 )
 from churnwise.operators.scaling import fit_scaler
 from churnwise.operators.smote import smote as smote_op
-from churnwise.session import checkpointed, job_dir
+from churnwise.session import checkpointed, job_dir, staged
 from churnwise.sources import tables as tb
 
 LABEL = "churn_binary"
 K_NEIGHBOURS = 15
+#: Training rows saved with a selected model, against whose mean its scores are explained.
+BACKGROUND_ROWS = 100
 PARALLELISM_SETTING = "churnwise.search.parallelism"
 
 
@@ -55,9 +57,10 @@ def parallel_fits(spark: SparkSession) -> int:
 # -- rows ------------------------------------------------------------------
 def feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """``(customer_id, values, churn_binary)`` per wide row, and the feature names."""
-    wide = wide_ops.from_tables(spark, data_dir, weighted=False)
+    wide = staged(wide_ops.from_tables(spark, data_dir), "wide")
     vocab = ft.fit_vocabulary(wide)
-    return ft.feature_values(wide, vocab), ft.feature_names(vocab)
+    rows = repeat_rows(ft.feature_values(wide, vocab, ("customer_id", "copies")), "copies")
+    return rows, ft.feature_names(vocab)
 
 
 def _model(spark, data_dir) -> LinearModel:
@@ -439,7 +442,7 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Shortlist the two best models by test F1, tune them, keep and save the best.
 
     KNN has no search, so it is skipped when shortlisted and never wins.  The
-    kept model is saved with its scaler, feature order and name.
+    kept model is saved with its scaler, feature order, name and background rows.
     """
     out = out_dir or job_dir(spark, "selected_model")
     sets = prepared_sets(spark, data_dir)
@@ -467,6 +470,8 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             continue
         if name == "Logistic Regression":
             _, _, best = _logistic_search(folds_df)
+        elif name == "Gradient Boosting":
+            _, best = boosting.search(folds_df, settings, LABEL)
         else:
             _, best = _search(settings, make, folds_df)
         chosen = settings[best]
@@ -481,6 +486,8 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     sets["scaler"].to_frame(spark).write.mode("overwrite").parquet(f"{out}/scaler")
     spark.createDataFrame([(name, json.dumps(sets["names"]))], "model_name string, feature_order string") \
         .write.mode("overwrite").parquet(f"{out}/meta")
+    sets["train"].select("vec").orderBy(F.xxhash64(F.lit(SEED), "vec")).limit(BACKGROUND_ROWS) \
+        .write.mode("overwrite").parquet(f"{out}/background")
     report = spark.createDataFrame([(c[1], settings_json(c[2]), float(c[0])) for c in candidates],
                                    "model string, settings string, test_f1 double")
     report.write.mode("overwrite").parquet(f"{out}/tuned_scores")
@@ -503,6 +510,25 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .orderBy(F.col("f1").desc(), "model")
 
 
+def evaluate_trained_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the four models and keep their scores of the test rows, with the reports made from them.
+
+    Writes ``scored_rows``, ``confusion_matrix``, ``classification_report``
+    and ``roc_curve``; returns the scored rows.
+    """
+    from churnwise.operators import metrics as mt
+    out = out_dir or job_dir(spark, "trained_models")
+    _, scored = train_compare_models(spark, data_dir)
+    scored.select("customer_id", "model", F.col(LABEL).cast("int").alias(LABEL), "churn_probability") \
+        .write.mode("overwrite").parquet(f"{out}/scored_rows")
+    rows = spark.read.parquet(f"{out}/scored_rows")
+    counts = mt.confusion_counts(rows)
+    for name, report in [("confusion_matrix", counts), ("classification_report", mt.classification_report(counts)),
+                         ("roc_curve", mt.roc_curve(rows))]:
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+    return rows
+
+
 def load_selected(spark: SparkSession, path: str):
     """A model saved by :func:`select_model`: ``(model, scaler frame, name, features)``."""
     from pyspark.ml.classification import (
