@@ -28,3 +28,16 @@ def test_standard_scale_matches_numpy(spark, data_dir):
         assert got[n]["count"] == len(col)
         assert got[n]["mean"] == pytest.approx(col.mean(), rel=1e-9, abs=1e-12)
         assert got[n]["scale"] == pytest.approx(sd if sd > 0 else 1.0, rel=1e-9, abs=1e-12)
+
+
+def test_trained_models_score_the_same_rows(spark, small_dir, tmp_path):
+    rows = training.evaluate_trained_models(spark, small_dir, str(tmp_path / "trained")).collect()
+    by_model = {}
+    for r in rows:
+        assert 0 <= r["churn_probability"] <= 1
+        by_model.setdefault(r["model"], []).append((r["customer_id"], r["churn_binary"]))
+    assert set(by_model) == {"Logistic Regression", "Random Forest", "KNN", "Gradient Boosting"}
+    assert len({tuple(sorted(of)) for of in by_model.values()}) == 1
+    counts = spark.read.parquet(str(tmp_path / "trained" / "confusion_matrix")).collect()
+    assert all(r["tn"] + r["fp"] + r["fn"] + r["tp"] == len(by_model[r["model"]]) for r in counts)
+    assert spark.read.parquet(str(tmp_path / "trained" / "roc_curve")).select("model").distinct().count() == 4
