@@ -173,3 +173,26 @@ def test_smote_with_a_hot_group_of_minority_copies(spark):
     again = smote(df.repartition(5))
     key = lambda d: sorted(tuple(round(x, 12) for x in r["vec"]) for r in d.where("kind = 'synthetic'").collect())
     assert key(out) == key(again)
+
+
+def test_knn_never_returns_the_query_itself_when_rows_are_few(spark):
+    rows = [(i, [float(i), 0.0]) for i in range(4)]
+    qdf = spark.createDataFrame(rows, "qid long, vec array<double>")
+    rdf = spark.createDataFrame(rows, "rid long, vec array<double>")
+    got = knn(qdf, rdf, 5, exclude_same_id=True).collect()
+    assert sorted((r["qid"], r["rid"]) for r in got) == [(i, j) for i in range(4) for j in range(4) if i != j]
+
+
+def test_synthetic_rows_lie_between_a_row_and_one_of_its_five_nearest(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, int(i % 4 == 0), rng.normal(size=3).tolist()) for i in range(240)]
+    df = spark.createDataFrame(rows, "rid long, churn_binary int, vec array<double>")
+    df = df.withColumn("_h", content_hash(42, F.col("rid"), F.col("vec")))
+    made = np.array([r["vec"] for r in smote(df).where("kind = 'synthetic'").collect()])
+    a = np.array([v for _, y, v in rows if y == 1])
+    apart = np.linalg.norm(a[:, None] - a[None], axis=2)
+    near = np.argsort(apart, axis=1)[:, 1:6]
+    start, end = np.repeat(a, 5, axis=0), a[near.ravel()]
+    detour = (np.linalg.norm(made[:, None] - start, axis=2) + np.linalg.norm(made[:, None] - end, axis=2)
+              - np.linalg.norm(start - end, axis=1))
+    assert len(made) == 120 and (detour.min(axis=1) < 1e-9).all()
