@@ -29,6 +29,8 @@ FEATURES = 1 << 18
 MOST_RATED = 20_000
 #: A word is telling if so many texts of one grade have it, and so many standard deviations more than expected.
 LEAST_USES, LEAST_SURPRISE = 4, 4.5
+#: Letters of the start that a longer word shares with its other forms.
+STEM = 4
 #: Texts are kept from this probability of the wanted grade.
 KEEP_FROM = 0.5
 
@@ -60,8 +62,8 @@ def text_features(text: str | None, seen: dict[str, tuple[int, int]]) -> tuple[n
     for w in words:
         if w not in seen:
             low = w.lower()
-            seen[w] = crc32(low.encode()) % (FEATURES - 8), crc32(f"{low[:5]}-".encode()) % (FEATURES - 8)
-    index = np.unique(np.fromiter(chain.from_iterable(seen[w][:1 + (len(w) > 5)] for w in words), np.int64))
+            seen[w] = crc32(low.encode()) % (FEATURES - 8), crc32(f"{low[:STEM]}-".encode()) % (FEATURES - 8)
+    index = np.unique(np.fromiter(chain.from_iterable(seen[w][:1 + (len(w) > STEM)] for w in words), np.int64))
     symbols = 1 - sum(map(str.isalnum, tokens)) / n
     capitals = sum(map(str.isupper, tokens)) / n
     repeats = sum(map(eq, tokens, islice(tokens, 1, None))) / n
@@ -94,6 +96,8 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, l
     weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-2)
     share = np.array([(np.sum(grades > k) + 1) / (len(grades) + 2) for k in range(levels - 1)])
     thresholds = -np.log(share / (1 - share))
+    # Below the lowest grade that was given there is no bound: texts with many bad words may score as low as they like.
+    thresholds[:grades.min()] = -1000.0
     telling = telling_features(rows, grades, levels)
     rows = [(i[telling[i]], v[telling[i]]) for i, v in rows]
     draws = np.random.default_rng(seed)

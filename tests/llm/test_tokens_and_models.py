@@ -91,6 +91,15 @@ def test_good_documents_are_kept_and_others_mostly_not(spark, data_dir):
     assert odd.count() == len(ODD) and odd.columns.count("expected_grade") == 1
 
 
+def test_a_grade_that_no_text_has_does_not_bound_scores():
+    """Otherwise texts with many bad words would keep the weight of each small, and ones with few would pass."""
+    always = quality.FEATURES - 8
+    rows = [(np.array([i % 30, (i + 7) % 30 + 30, always]), np.ones(3)) for i in range(600)]
+    model = quality.fit_ordinal(rows, np.array([1 + (i % 30 > 9) for i in range(600)]), 3)
+    above_lowest, above_middle = model.tails(np.array([-50.0]))[0]
+    assert above_lowest > 0.999 and above_middle < 0.001
+
+
 def test_probabilities_of_all_next_words_add_up_to_one():
     model = lm.first_model(np.full(lm.ENTRIES, 1 / lm.ENTRIES))
     far, near, sums = model.tables()
