@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -61,13 +62,25 @@ def read_map(spark: SparkSession, path: str, version: int | None = None) -> Data
     return stored.where(F.col("version") == version)
 
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The latest version of the map at ``path``, or None if nothing is stored there."""
+    try:
+        stored = spark.read.schema(MAP_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return stored.agg(F.max("version")).first()[0]
+
+
 def store_map(records: DataFrame, path: str, shards: int, slots: int = SLOTS,
               after: int | None = None) -> int:
     """Measure the slots of ``records``, deal them to shards, and append the map.
 
     ``records`` has ``virtual_slot`` and ``size``.  ``after`` is the version to
-    edit; without one the map starts anew.  Returns the new version.  One row
-    for each slot comes to the driver, so the work there never grows.
+    edit; without one the slots are dealt anew.  Returns the new version, which
+    follows the latest one stored.  One row for each slot comes to the driver,
+    so the work there never grows.
     """
     spark = records.sparkSession
     measured = {r["virtual_slot"]: (r["bytes"], r["rows"]) for r in records.groupBy("virtual_slot").agg(
@@ -76,7 +89,7 @@ def store_map(records: DataFrame, path: str, shards: int, slots: int = SLOTS,
     if after is not None:
         current = [r["shard"] for r in read_map(spark, path, after).orderBy("virtual_slot").collect()]
     slot_bytes = [measured.get(s, (0, 0))[0] for s in range(slots)]
-    version, first, rows = (after or 0) + 1, [0] * shards, []
+    version, first, rows = (latest_version(spark, path) or 0) + 1, [0] * shards, []
     for slot, shard in enumerate(deal_slots(slot_bytes, shards, current)):
         rows.append((version, slot, shard, slot_bytes[slot], first[shard]))
         first[shard] += measured.get(slot, (0, 0))[1]
@@ -87,13 +100,16 @@ def store_map(records: DataFrame, path: str, shards: int, slots: int = SLOTS,
 def shard_documents(docs: DataFrame, shards: int = 40, map_path: str | None = None) -> DataFrame:
     """``docs`` with the shard of each row; texts are not moved.
 
+    A map that is already stored at ``map_path`` is edited, so that documents
+    stay in their shards as far as equal sizes allow.
     Null and empty texts count as the record's own bytes.  Repeated rows share
     a slot, and so a shard.  An existing column ``shard`` is replaced.
     """
     path = map_path or job_dir(docs.sparkSession, "shard_map")
     slot = virtual_slot(F.col("doc_id"), F.col("text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-    version = store_map(docs.select(slot.alias("virtual_slot"), size.alias("size")), path, shards)
+    version = store_map(docs.select(slot.alias("virtual_slot"), size.alias("size")), path, shards,
+                        after=latest_version(docs.sparkSession, path))
     placed = read_map(docs.sparkSession, path, version).select(
         F.col("virtual_slot").alias("_slot"), F.col("shard").alias("_shard"))
     return (docs.drop("shard").withColumn("_slot", slot).join(placed, "_slot").drop("_slot")

@@ -1,7 +1,7 @@
 from collections import defaultdict
 from zlib import crc32
 
-from corpus_rows import ODD, frame, stored
+from corpus_rows import ODD, frame, stored, texts
 
 from churnwise.llm import sharding
 
@@ -39,6 +39,16 @@ def test_a_later_version_edits_the_stored_map(spark, tmp_path):
     assert len(new) == 640 and all(new[s] == 4 for s in new if new[s] != old[s])
 
 
+def test_more_shards_on_a_stored_map_move_few_documents(spark, tmp_path):
+    path = str(tmp_path / "map")
+    docs = texts(spark, [f"text {i}" for i in range(4000)])
+    old, new = ([(r["doc_id"], r["shard"]) for r in sharding.shard_documents(docs, n, path).collect()] for n in (4, 5))
+    assert len(old) == len(new) == 4000
+    old, new = dict(old), dict(new)
+    moved = [d for d in old if new[d] != old[d]]
+    assert len(new) == 4000 and 600 < len(moved) < 1000 and all(new[d] == 4 for d in moved)
+
+
 def test_odd_rows_keep_their_columns(spark, tmp_path):
     out = sharding.shard_documents(frame(spark, ODD).selectExpr("*", "1 shard", "2 size"), shards=3)
     assert sorted(out.columns) == sorted(["doc_id", "text", "lang", "source", "n_chars", "size", "shard"])
