@@ -24,8 +24,14 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 WINDOW = 20
 #: Character classes, narrowest first, and the bits per character from which a window is suspicious.
 CLASSES = (("[0-9a-f]+", 3.1), ("[0-9A-F]+", 3.1), ("[0-9a-z_-]+", 3.7), (".+", 3.8))
-#: Candidates that are no secrets: ids in dashed groups, paths, and stated examples.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(/[A-Za-z_-]+){2}", r"(?i)example|sample|placeholder|x{6}")
+#: Candidates that are no secrets as a whole: ids in dashed groups, and the key that AWS shows in its manuals.
+ALLOWED = r"^(?:[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|wJalrXUtnFEMI/K7MDENG/[A-Za-z]+EXAMPLEKEY)$"
+#: A part between slashes or equals signs that says it is an example.
+EXAMPLE = r"(?<![^/=])[^/=]*?(?i:example|sample|placeholder|x{6})[^/=]*+"
+#: Words as paths have them, alone or joined.  Random letters change between upper and lower case too often.
+NAME = "(?:[A-Z]?[a-z_-]{2,}+){1,4}"
+#: Two names in a row make a path, whose names are no secrets; its other parts may be.
+PATH, PATH_NAME = f"(?:/{NAME}){{2}}", f"(?<![^/]){NAME}(?![^/])"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
@@ -77,15 +83,22 @@ def highest_entropy(string: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(string)), empty, step, lambda state: state["best"])
 
 
+def unexplained(string: Column) -> Column:
+    """The parts of a candidate that are long and mixed enough without what is allowed in it."""
+    rest = F.regexp_replace(string, EXAMPLE, " ")
+    rest = F.when(rest.rlike(PATH), F.regexp_replace(rest, PATH_NAME, " ")).otherwise(rest)
+    return F.when(string.rlike(ALLOWED), F.array().cast("array<string>")).otherwise(F.regexp_extract_all(rest, F.lit(CANDIDATE), F.lit(0)))
+
+
 def is_suspicious(string: Column) -> Column:
-    """Whether a string has a window too random for its characters, and is on no allow-list."""
-    needed = F.when(F.lit(False), F.lit(0.0))
-    for characters, bits in CLASSES:
-        needed = needed.when(string.rlike(f"^{characters}$"), F.lit(bits))
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    return F.when(allowed, F.lit(False)).otherwise(highest_entropy(string) >= needed)
+    """Whether a string has a window too random for its characters, outside of what is allowed."""
+    def is_random(part: Column) -> Column:
+        needed = F.when(F.lit(False), F.lit(0.0))
+        for characters, bits in CLASSES:
+            needed = needed.when(part.rlike(f"^{characters}$"), F.lit(bits))
+        return highest_entropy(part) >= needed
+
+    return F.exists(unexplained(string), is_random)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
