@@ -4,7 +4,8 @@ The items form a BM25 inverted index.  Every passage of every document is a
 query against it, answered by block-max WAND: the highest weight of each term
 in each block of items bounds what a passage can score there, so most blocks
 are passed over unread.  Items that reach their threshold are then confirmed on
-the words themselves: the document must contain both question and answer.
+the words themselves: the document must hold most of the item's shingles, and
+most words of both question and answer in their order.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ PASSAGE = 64
 #: An item is a candidate from this share of its own text's score.  A text that holds
 #: ``OVERLAP`` of an item's shingles has more of its words, and so more of its score.
 CANDIDATE_FROM = 0.7
-#: Share of the word shingles of question and answer that a document must contain.
+#: Share of an item's word shingles, and of the words of its question and of its answer, that a document must contain.
 OVERLAP, SHINGLE = 0.8, 5
 #: Items of a block, and of an index that is sent to the tasks at once.
 BLOCK, ITEMS = 8, 5_000
@@ -51,16 +52,60 @@ def word_shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(SHINGLE))))
 
 
-def overlap(part: list[bytes], words: list[bytes], shingles: set[tuple[bytes, ...]]) -> float:
-    """The share of a question's or answer's shingles among those of a text.
+def holds(part: list[bytes], words: list[bytes]) -> bool:
+    """Whether the words of a part stand in a text one after the other."""
+    return b" %b " % b" ".join(part) in b" %b " % b" ".join(words)
 
-    A part with fewer words than a shingle is there as a whole or not at all,
-    and one without words always is.
+
+def overlap(question: list[bytes], answer: list[bytes], words: list[bytes]) -> float:
+    """The share of an item's shingles among those of a text, with the answer right after the question or apart.
+
+    Apart, a part with fewer words than a shingle counts as one.
+    """
+    shingles, joined = word_shingles(words), word_shingles(question + answer)
+    found = wanted = 0
+    for part in filter(None, (question, answer)):
+        own = word_shingles(part)
+        found += len(own & shingles) if own else holds(part, words)
+        wanted += len(own) or 1
+    return max(found / wanted, len(joined & shingles) / max(1, len(joined)))
+
+
+def in_order(part: list[bytes], words: list[bytes]) -> float:
+    """The highest share of a part's words that a stretch of text about as long has in the same order.
+
+    The longest common subsequence is found for all words of the part at once,
+    as the bits of one number.
     """
-    if len(part) < SHINGLE:
-        return float(not part or b" %b " % b" ".join(part) in b" %b " % b" ".join(words))
-    wanted = word_shingles(part)
-    return len(wanted & shingles) / len(wanted)
+    size, places = len(part), {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    found = [places.get(word, 0) for word in words]
+    full, best = (1 << size) - 1, 0
+    for start in range(0, len(words), max(1, size // 8)):
+        left = full
+        for here in filter(None, found[start:start + size + max(1, size // 4)]):
+            both = left & here
+            left = (left + both | left - both) & full
+        best = max(best, size - left.bit_count())
+        if best == size:
+            break
+    return best / size
+
+
+def part_found(part: list[bytes], beside: list[bytes], words: list[bytes]) -> float:
+    """The share of a question's or answer's words that a text has in order.
+
+    One without words is always there.  Some words of a part shorter than a
+    shingle are in most texts, so such a part may lack a word only where
+    ``beside``, the part with its neighbours in the item, lacks no other.
+    """
+    if not part or holds(part, words):
+        return 1.0
+    if len(part) >= SHINGLE:
+        return in_order(part, words)
+    whole = len(part) > 2 and len(beside) > len(part) and in_order(beside, words) * len(beside) > len(beside) - 1.5
+    return 1 - 1 / len(beside) if whole else 0.0
 
 
 @dataclass
@@ -151,7 +196,7 @@ def _index(rows: list, idf: dict[bytes, float], mean_length: float, rare_from: f
 
 
 def find_leaks(text: bytes | None, index: ItemIndex) -> dict[int, tuple[float, float, float]]:
-    """The items that a text contains: their best BM25 score, question and answer overlap."""
+    """The items that a text contains: their best BM25 score, and the shares of question and answer."""
     words = normal_words(text)
     half, (rare, blocks) = PASSAGE // 2, index.block_max.shape
     terms = np.fromiter(map(index.terms.get, words, repeat(len(index.terms))), np.int64, len(words))
@@ -172,10 +217,12 @@ def find_leaks(text: bytes | None, index: ItemIndex) -> dict[int, tuple[float, f
                 continue
             reach = int(index.lengths[item])
             near = words[max(0, start - reach):start + PASSAGE + reach]
-            shingles = word_shingles(near)
-            question, answer = (overlap(part[item], near, shingles) for part in (index.questions, index.answers))
-            if question >= OVERLAP and answer >= OVERLAP:
-                found[item] = (float(score), question, answer)
+            question, answer = index.questions[item], index.answers[item]
+            if overlap(question, answer, near) < OVERLAP:
+                continue
+            shares = part_found(question, question + answer[:SHINGLE], near), part_found(answer, question[-SHINGLE:] + answer, near)
+            if min(shares) >= OVERLAP:
+                found[item] = (float(score), *shares)
     return found
 
 
