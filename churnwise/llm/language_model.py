@@ -1,13 +1,15 @@
 """Score texts by a log-bilinear neural language model.
 
-Each word of a bounded vocabulary has a context vector and a target vector.
-The two words before a position, each through its own matrix, predict the
-vector of the next.  Every task trains on its own texts by noise-contrastive
-estimation, and the parameters are averaged.  All contexts there can be are then
-normalised once by matrix products, which makes scoring exact and cheap.
-
-Words outside of the vocabulary share one entry; within it each has the
-probability that its count in all training texts gives.
+Each word with enough uses has a context vector and a target vector.  The two
+words before a position, each through its own matrix, predict the vector of the
+next.  Words lie in classes, and the probability of a word is that of its class
+times its own within the class, both in this context.  So normalising takes
+about the square root of the vocabulary, however large it gets.  Every task
+trains on its own texts by noise-contrastive estimation, and the parameters are
+averaged.
+
+Rarer words share one entry; within it each has the probability that its count
+in all training texts gives.
 """
 
 from __future__ import annotations
@@ -25,88 +27,145 @@ from pyspark.sql import functions as F
 from churnwise.llm.text import in_slices, lower_words, send_to_tasks, table
 from churnwise.session import staged
 
-#: Entries of the model's vocabulary; the first stand for other words and for a text's start.
-ENTRIES, OTHER, START = 1024, 0, 1
+#: Words with so many uses in training have vectors, and in small corpora the commonest ones that fill ``ENTRIES``.
+LEARNED_FROM, ENTRIES = 50, 1024
+#: The first entries stand for other words and for a text's start.
+OTHER, START = 0, 1
 VECTOR = 16
-#: A word is common if it is more than one in this many tokens, so there are at most as many.
+#: A word is common if it has vectors or is more than one in this many tokens.
 COMMON = 200_000
 #: The end of a text counts as a word; no real one is empty.
 END = b""
-BATCH, NOISE, RATE = 4096, 32, 0.1
+BATCH, RATE = 4096, 0.1
+#: Noise classes of a batch, noise words of each position, and how many of these are drawn ahead for each class.
+NOISE, WORD_NOISE, DRAWN = 32, 4, 256
+#: Positions that are normalised at once, and rows of the model that are averaged at once.
+POSITIONS, ROWS = 8192, 512
 
 
 @dataclass
 class Model:
-    """Vectors of contexts and targets, a matrix for each of two places, and a bias for each target."""
+    """Vectors of contexts, targets and classes, and a matrix for each of two places.
+
+    Targets and classes have their bias as a last value.  The words of class c
+    are the entries from ``first[c]`` up to ``first[c + 1]``.
+    """
     context: np.ndarray
     target: np.ndarray
+    classes: np.ndarray
     places: np.ndarray
-    bias: np.ndarray
+    first: np.ndarray
+
+    def rows(self) -> np.ndarray:
+        """All parameters: one row for each entry, then the classes and places."""
+        shared = np.concatenate([self.classes.ravel(), self.places.ravel()])
+        width = 2 * VECTOR + 1
+        return np.vstack([np.hstack([self.context, self.target]), np.pad(shared, (0, -len(shared) % width)).reshape(-1, width)])
+
+    def with_rows(self, rows: np.ndarray) -> Model:
+        entries, size = len(self.context), self.classes.size
+        shared = rows[entries:].ravel()
+        return Model(rows[:entries, :VECTOR].copy(), rows[:entries, VECTOR:].copy(), shared[:size].reshape(self.classes.shape),
+                     shared[size:size + self.places.size].reshape(self.places.shape), self.first)
+
+    def class_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.classes)), np.diff(self.first))
+
+    def log_chances(self, before: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each word's probability after the two words before it."""
+        far, near = (self.context @ place for place in self.places)
+        kind, chances = self.class_of()[word], np.zeros(len(word))
+
+        def add(at: np.ndarray, choices: np.ndarray, chosen: np.ndarray) -> None:
+            for i in range(0, len(at), POSITIONS):
+                part = at[i:i + POSITIONS]
+                scores = (far[before[part]] + near[last[part]]) @ choices[:, :VECTOR].T + choices[:, VECTOR]
+                scores -= scores.max(axis=1, keepdims=True)
+                picked = scores[np.arange(len(part)), chosen[part]]
+                chances[part] += picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        add(np.arange(len(word)), self.classes, kind)
+        order = np.argsort(kind, kind="stable")
+        ends = np.searchsorted(kind[order], np.arange(len(self.classes) + 1))
+        for c in np.nonzero((np.diff(ends) > 0) & (np.diff(self.first) > 1))[0]:
+            add(order[ends[c]:ends[c + 1]], self.target[self.first[c]:self.first[c + 1]], word - self.first[c])
+        return chances
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.context.ravel(), self.target.ravel(), self.places.ravel(), self.bias])
 
-    @classmethod
-    def unflat(cls, values: np.ndarray) -> Model:
-        a, b = ENTRIES * VECTOR, 2 * ENTRIES * VECTOR
-        c = b + 2 * VECTOR * VECTOR
-        return cls(values[:a].reshape(ENTRIES, VECTOR), values[a:b].reshape(ENTRIES, VECTOR),
-                   values[b:c].reshape(2, VECTOR, VECTOR), values[c:])
+def first_model(unigram: np.ndarray, seed: int = 3) -> Model:
+    """Random contexts only; the biases alone give the share of each word.
+
+    After the two special entries, words come in order of their shares.  Classes
+    have equal sums of the roots of these, so common words have small classes.
+    """
+    roots = np.sqrt(unigram[2:])
+    run = ((np.cumsum(roots) - roots) / max(roots.sum(), 1e-300) * np.ceil(np.sqrt(len(roots)))).astype(np.int64)
+    first = np.concatenate([[0, 1], 2 + np.unique(run, return_index=True)[1], [len(unigram)]])
+    shares = np.add.reduceat(unigram, first[:-1])
+    within = np.log(unigram / np.repeat(shares, np.diff(first)))
+    context = np.random.default_rng(seed).normal(0, 0.3, (len(unigram), VECTOR))
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores of every target after each word at both places, and the log-sum over targets of each pair.
+    def with_bias(bias: np.ndarray) -> np.ndarray:
+        return np.hstack([np.zeros((len(bias), VECTOR)), bias[:, None]]).astype(np.float32)
 
-        The exponential of a sum is a product, so one matrix product normalises
-        all pairs of context words.
-        """
-        far, near = (self.context @ place @ self.target.T for place in self.places)
-        near = near + self.bias
-        most = far.max(axis=1, keepdims=True), near.max(axis=1, keepdims=True)
-        sums = np.log(np.exp(far - most[0]) @ np.exp(near - most[1]).T) + most[0] + most[1].T
-        return far.astype(np.float32), near.astype(np.float32), sums.astype(np.float32)
+    return Model(context.astype(np.float32), with_bias(within), with_bias(np.log(shares)),
+                 np.stack([np.eye(VECTOR, dtype=np.float32) * 0.5] * 2), first)
 
 
-def first_model(unigram: np.ndarray, seed: int = 3) -> Model:
-    """Small random vectors; the biases alone give the share of each word."""
-    draws = np.random.default_rng(seed)
-    return Model(draws.normal(0, 0.3, (ENTRIES, VECTOR)), draws.normal(0, 0.3, (ENTRIES, VECTOR)),
-                 np.stack([np.eye(VECTOR) * 0.5] * 2), np.log(unigram))
+def _climb(values: np.ndarray, steps: np.ndarray, at: np.ndarray, by: np.ndarray) -> None:
+    """Add slopes to rows of ``values``, those of the same row as one, in steps that get smaller."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    starts = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
+    by, at = np.add.reduceat(by[order], starts, axis=0), at[starts]
+    steps[at] += by ** 2
+    values[at] += RATE * by / np.sqrt(steps[at])
 
 
 def train(model: Model, ids: np.ndarray, unigram: np.ndarray, steps: dict[str, np.ndarray], draws: np.random.Generator) -> None:
     """One pass of noise-contrastive estimation over a run of ids, in place.
 
     Each text starts with two START entries, which are contexts but no targets.
-    The noise words of a batch are shared by all of its positions.
+    The noise classes of a batch are shared by all of its positions; each
+    position has noise words from the class of its own word.
     """
-    at = np.nonzero(ids != START)[0]
-    noise_log = np.log(NOISE * unigram).astype(np.float32)
-    drawn = np.searchsorted(np.cumsum(unigram)[:-1], draws.random((len(at) // BATCH + 1, NOISE)))
-
-    def added(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Rows summed by word."""
-        return np.stack([np.bincount(words, column, ENTRIES) for column in np.ascontiguousarray(rows.T)], axis=1)
+    at, kinds, sizes = np.nonzero(ids != START)[0], model.class_of(), np.diff(model.first)
+    shares, upto = np.add.reduceat(unigram, model.first[:-1]), np.concatenate([[0], np.cumsum(unigram)])
+    class_log = np.log(NOISE * shares).astype(np.float32)
+    word_log = np.log(WORD_NOISE * unigram / shares[kinds]).astype(np.float32)
+    drawn = np.searchsorted(np.cumsum(shares)[:-1], draws.random((len(at) // BATCH + 1, NOISE)))
+    pool = np.searchsorted(upto, upto[model.first[:-1], None] + shares[:, None] * draws.random((len(shares), DRAWN)), "right") - 1
+    pool = np.clip(pool, model.first[:-1, None], model.first[1:, None] - 1)
+
+    def slopes(real: np.ndarray, fake: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the log-likelihood: real words are pulled up, noise is pushed down."""
+        return 1 / (1 + np.exp(np.minimum(real, 60))), -1 / (1 + np.exp(np.minimum(-fake, 60)))
 
     for part, noise in zip(np.array_split(at, max(1, len(at) // BATCH)), drawn):
         if not len(part):
             continue
-        context, target, places, bias = (getattr(model, n).astype(np.float32) for n in ("context", "target", "places", "bias"))
         words, word = (ids[part - 2], ids[part - 1]), ids[part]
-        vectors = [context[w] for w in words]
-        predicted = vectors[0] @ places[0] + vectors[1] @ places[1]
-        wanted = target[word]
-        real = np.einsum("ij,ij->i", predicted, wanted) + (bias - noise_log)[word]
-        fake = predicted @ target[noise].T + (bias - noise_log)[noise]
-        # The slopes of the log-likelihood: real words are pulled up, noise is pushed down.
-        up, down = 1 / (1 + np.exp(np.minimum(real, 60))), -1 / (1 + np.exp(np.minimum(-fake, 60)))
-        back = up[:, None] * wanted + down @ target[noise]
-        pull = {"target": added(word, up[:, None] * predicted) + added(noise, down.T @ predicted),
-                "context": added(words[0], back @ places[0].T) + added(words[1], back @ places[1].T),
-                "bias": np.bincount(word, up, ENTRIES) + np.bincount(noise, down.sum(axis=0), ENTRIES),
-                "places": np.stack([v.T @ back for v in vectors])}
-        for name, by in pull.items():
-            steps[name] += by ** 2
-            getattr(model, name)[...] += RATE * by / np.sqrt(steps[name])
+        kind, vectors = kinds[word], [model.context[w] for w in words]
+        predicted = np.ones((len(part), VECTOR + 1), np.float32)
+        predicted[:, :VECTOR] = vectors[0] @ model.places[0] + vectors[1] @ model.places[1]
+        wanted, others = model.classes[kind], model.classes[noise]
+        up, down = slopes(np.einsum("ij,ij->i", predicted, wanted) - class_log[kind], predicted @ others.T - class_log[noise])
+        back = up[:, None] * wanted + down @ others
+        _climb(model.classes, steps["classes"], np.concatenate([kind, noise]), np.vstack([up[:, None] * predicted, down.T @ predicted]))
+        among = np.nonzero(sizes[kind] > 1)[0]
+        if len(among):
+            word, here = word[among], predicted[among]
+            noise = pool[kind[among, None], draws.integers(0, DRAWN, (len(among), WORD_NOISE))]
+            wanted, others = model.target[word], model.target[noise]
+            up, down = slopes(np.einsum("ij,ij->i", here, wanted) - word_log[word], np.einsum("ij,ikj->ik", here, others) - word_log[noise])
+            back[among] += up[:, None] * wanted + np.einsum("ik,ikj->ij", down, others)
+            _climb(model.target, steps["target"], np.concatenate([word, noise.ravel()]),
+                   np.vstack([up[:, None] * here, (down[:, :, None] * here[:, None]).reshape(-1, VECTOR + 1)]))
+        back = back[:, :VECTOR]
+        turned = np.stack([v.T @ back for v in vectors])
+        _climb(model.context, steps["context"], np.concatenate(words), np.vstack([back @ place.T for place in model.places]))
+        steps["places"] += turned ** 2
+        model.places += RATE * turned / np.sqrt(steps["places"])
 
 
 def _ids(texts: list[list[bytes]], entries: dict[bytes, int]) -> np.ndarray:
@@ -135,34 +194,45 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def fit_model(docs: DataFrame, entries: dict[bytes, int], unigram: np.ndarray) -> Model:
-    """Train on all of ``docs``: one pass in every task, then the mean weighted by tokens.
+    """Train on all of ``docs``: one pass in every task, then the mean.
 
-    Parameters are added up value by value in Spark, so the driver gets one
-    model however many tasks there are.
+    A word's vectors count by its uses in each task, all else by tokens.  Spark
+    adds up blocks of rows, so the driver gets one model however many tasks
+    there are.
     """
     spark, start = docs.sparkSession, first_model(unigram)
     read = send_to_tasks(spark, (start, entries, unigram))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, share = read()
-        steps = {name: np.full_like(getattr(model, name), 1.0) for name in ("target", "context", "bias", "places")}
-        draws, trained = np.random.default_rng(11), 0
+        known = {**known, None: START}
+        steps = {name: np.ones_like(getattr(model, name)) for name in ("target", "context", "classes", "places")}
+        draws, uses = np.random.default_rng(11), np.zeros(len(share))
         for batch in in_slices(batches, 0, 4 << 20):
-            ids = _ids([lower_words(t) for t in batch.column(0).to_pylist()], {**known, None: START})
+            ids = _ids([lower_words(t) for t in batch.column(0).to_pylist()], known)
             train(model, ids, share, steps, draws)
-            trained += len(ids)
-        if trained:
-            values = model.flat()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * trained),
-                                              pa.array(np.full(len(values), float(trained)))], ["at", "value", "weight"])
-
-    means = (docs.select(F.col("text").cast("binary")).mapInArrow(run, "at long, value double, weight double")
-             .groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("mean")).toArrow())
-    if not means.num_rows:
-        return start
-    values = np.empty(means.num_rows)
-    values[means["at"].to_numpy()] = means["mean"].to_numpy()
-    return Model.unflat(values)
+            uses += np.bincount(ids, minlength=len(uses))
+        if uses.any():
+            rows = model.rows().astype(np.float32)
+            weights = np.concatenate([uses, np.full(len(rows) - len(uses), uses.sum())])
+            for block, i in enumerate(range(0, len(rows), ROWS)):
+                yield pa.RecordBatch.from_pylist([{"block": block, "rows": rows[i:i + ROWS].tobytes(), "weights": weights[i:i + ROWS].tobytes()}])
+
+    def mean(parts: pa.Table) -> pa.Table:
+        total = weight = 0
+        for rows, weights in zip(parts["rows"].to_pylist(), parts["weights"].to_pylist()):
+            by = np.frombuffer(weights)[:, None]
+            total, weight = total + by * np.frombuffer(rows, np.float32).reshape(len(by), -1), weight + by
+        return pa.table({"block": parts["block"][:1], "rows": [(total / np.maximum(weight, 1)).astype(np.float32).tobytes()],
+                         "weights": [weight.tobytes()]})
+
+    schema = "block long, rows binary, weights binary"
+    means = docs.select(F.col("text").cast("binary")).mapInArrow(run, schema).groupBy("block").applyInArrow(mean, schema).toArrow()
+    values = start.rows()
+    for block, rows, weights in zip(*(means[c].to_pylist() for c in ("block", "rows", "weights"))):
+        used, at = np.frombuffer(weights) > 0, int(block) * ROWS
+        values[at:at + len(used)][used] = np.frombuffer(rows, np.float32).reshape(len(used), -1)[used]
+    return start.with_rows(values)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -177,20 +247,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = staged(count_tokens(training), "word_counts")
     totals = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     tokens, distinct = totals["tokens"], totals["words"]
-    least_common = tokens // COMMON
+    least_common = min(tokens // COMMON, LEARNED_FROM - 1)
     common = counts.where(F.col("uses") > least_common).toArrow()
     ranked = sorted(zip(common["word"].to_pylist(), common["uses"].to_pylist()), key=lambda x: (x[0] != END, -x[1], x[0]))
-    in_model = ranked[:ENTRIES - 2]
+    in_model = ranked[:max(ENTRIES - 2, sum(n >= LEARNED_FROM for _, n in ranked))]
     entries = {word: i + 2 for i, (word, _) in enumerate(in_model)}
     others, other_words = tokens - sum(n for _, n in in_model), distinct - len(in_model)
-    unigram = np.array([others + 1, 1e-3] + [n for _, n in in_model] + [1e-3] * (ENTRIES - 2 - len(in_model)))
+    unigram = np.array([others + 1, 1e-3] + [n for _, n in in_model])
     unigram /= unigram.sum()
     model = fit_model(training, entries, unigram)
     base, within = np.log10(tokens + distinct + 1), np.log10(others + other_words + 1)
-    read = send_to_tasks(spark, (model.tables(), {w: i for i, (w, _) in enumerate(ranked)}, np.array([0] + [n for _, n in ranked]), len(in_model)))
+    read = send_to_tasks(spark, (model, {w: i for i, (w, _) in enumerate(ranked)}, np.array([0] + [n for _, n in ranked]), len(in_model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (far, near, sums), ranks, uses, modelled = read()
+        model, ranks, uses, modelled = read()
         # Place 0 is for words that are not common; START comes before each text.
         places = {w: i + 1 for w, i in ranks.items()} | {None: -1}
         logs = np.log10(uses + 1.0)
@@ -199,8 +269,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             place = _ids(texts, places)
             at = np.nonzero(place >= 0)[0]
             entry = np.where(place < 0, START, np.where((place > 0) & (place <= modelled), place + 1, OTHER))
-            word, last, before = entry[at], entry[at - 1], entry[at - 2]
-            score = (far[before, word].astype(float) + near[last, word] - sums[before, last]) / np.log(10)
+            word = entry[at]
+            score = model.log_chances(entry[at - 2], entry[at - 1], word) / np.log(10)
             count_logs = logs[place[at]]
             sizes = np.array([len(t) + 1 for t in texts])
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])

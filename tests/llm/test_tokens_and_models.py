@@ -101,10 +101,22 @@ def test_a_grade_that_no_text_has_does_not_bound_scores():
 
 
 def test_probabilities_of_all_next_words_add_up_to_one():
-    model = lm.first_model(np.full(lm.ENTRIES, 1 / lm.ENTRIES))
-    far, near, sums = model.tables()
-    for before, last in ((0, 1), (5, 7), (1023, 2)):
-        assert np.exp(far[before] + near[last] - sums[before, last]).sum() == pytest.approx(1, abs=1e-3)
+    shares = 1 / np.arange(1, 3001)
+    model = lm.first_model(shares / shares.sum())
+    draws, every = np.random.default_rng(1), np.arange(3000)
+    for values in (model.target, model.classes):
+        values += draws.normal(0, 0.5, values.shape)
+    for before, last in ((0, 1), (5, 7), (2999, 2)):
+        chances = model.log_chances(np.full(3000, before), np.full(3000, last), every)
+        assert np.exp(chances).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_words_past_the_commonest_thousand_are_learned_from_context(spark):
+    """Each text has words of one of two topics, so context is worth up to log10(2) a word."""
+    draw = random.Random(8)
+    rows = [(i, " ".join(f"w{draw.randrange(2000) * 2 + i % 2}" for _ in range(200)), "en", "a", 0) for i in range(4000)]
+    scored = lm.score_texts(frame(spark, rows).coalesce(1), F.col("doc_id") >= 3800).where("held_out")
+    assert scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.15
 
 
 def test_scores_beat_word_counts_on_texts_never_seen(spark, data_dir):
