@@ -24,6 +24,10 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 WINDOW = 20
 #: Character classes, narrowest first, and the bits per character from which a window is suspicious.
 CLASSES = (("[0-9a-f]+", 3.1), ("[0-9A-F]+", 3.1), ("[0-9a-z_-]+", 3.7), (".+", 3.8))
+#: Strings below this length have few windows, so random ones may miss those bits.  They need fewer
+#: by ``EASED`` if letters and digits change places at least ``CHANGES`` times, as they seldom do in names.
+SHORT, CHANGES, EASED = 32, 5, 0.4
+CHANGE = "[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"
 #: Candidates that are no secrets as a whole: ids in dashed groups, and the key that AWS shows in its manuals.
 ALLOWED = r"^(?:[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|wJalrXUtnFEMI/K7MDENG/[A-Za-z]+EXAMPLEKEY)$"
 #: A part between slashes or equals signs that says it is an example.
@@ -96,7 +100,8 @@ def is_suspicious(string: Column) -> Column:
         needed = F.when(F.lit(False), F.lit(0.0))
         for characters, bits in CLASSES:
             needed = needed.when(part.rlike(f"^{characters}$"), F.lit(bits))
-        return highest_entropy(part) >= needed
+        mixed = (F.length(part) < SHORT) & (F.regexp_count(part, F.lit(CHANGE)) >= CHANGES)
+        return highest_entropy(part) >= needed - F.when(mixed, EASED).otherwise(0.0)
 
     return F.exists(unexplained(string), is_random)
 
