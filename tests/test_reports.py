@@ -1,16 +1,64 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from churnwise.plans import reference_sql, reports
-from oracle import check_against_sql
+from churnwise.plans import reports
+from churnwise.sources.schemas import TABLES
 
-QUESTIONS = list(reports.BUSINESS_QUESTIONS)
+# Six customers made up for this test: a to d are stored in full, the label of d is there twice, e has no account
+# and f no label.
+SUBSCRIBERS = [("a", 0, 2), ("b", 0, 5), ("c", 1, 40), ("d", 1, 3), ("e", 0, 7), ("f", 0, 1)]
+ACCOUNTS = [("a", "One year", "Yes", "Mailed check", 20.05), ("b", "Month-to-month", "No", "Mailed check", 70.1),
+            ("c", "One year", "No", "Electronic check", 50.0), ("d", "Month-to-month", "Yes", "Electronic check", 99.99),
+            ("f", "One year", "Yes", "Mailed check", 1.0)]
+SERVICES = [("a", "DSL", "No"), ("b", "No", "No"), ("c", "DSL", "Yes"), ("d", "DSL", "No"), ("e", "DSL", "no"), ("f", "No", "No")]
+LABELS = [("a", "No"), ("b", "Yes"), ("c", "No"), ("d", "Yes"), ("d", "Yes"), ("e", None)]
 
+ANSWERS = {
+    "churn_rate": [(50.0,)],
+    "churn_by_contract": [("Month-to-month", 3, 100.0), ("One year", 2, 0.0)],
+    "churn_by_internet": [("No", 1, 100.0), ("DSL", 5, 40.0)],
+    "tenure_by_churn": [(None, 7.0), ("No", 21.0), ("Yes", 3.7)],
+    "charges_by_churn": [("No", 35.03), ("Yes", 90.03)],
+    "revenue_at_risk": [(270.08,)],
+    "new_unsupported_churn": [(4, 75.0)],
+    "churn_by_paperless": [("No", 2, 50.0), ("Yes", 3, 66.67)],
+    "churn_by_tech_support": [("No", 4, 75.0), ("Yes", 1, 0.0), ("no", 1, 0.0)],
+    "churn_by_senior": [(0, 3, 33.33), (1, 3, 66.67)],
+    "churn_by_payment": [("Electronic check", 3, 66.67), ("Mailed check", 2, 50.0)],
+}
 
-@pytest.mark.parametrize("name", QUESTIONS)
-def test_question_matches_reference_sql(spark, data_dir, name):
-    df = reports.BUSINESS_QUESTIONS[name](spark, data_dir)
-    check_against_sql(df, data_dir, reference_sql(name))
+
+def store(spark, folder, name, columns, rows):
+    frame = spark.createDataFrame(rows, StructType([TABLES[name][c] for c in columns.split()]))
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in TABLES[name] if f.name not in frame.columns]
+    frame.select("*", *others).select(*TABLES[name].names).write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.fixture(scope="module")
+def customers(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("customers")
+    store(spark, folder, "subscribers", "customer_id senior_citizen tenure", SUBSCRIBERS)
+    store(spark, folder, "accounts", "customer_id contract paperless_billing payment_method monthly_charges", ACCOUNTS)
+    store(spark, folder, "services", "customer_id internet_service tech_support", SERVICES)
+    store(spark, folder, "churn_status", "customer_id churn", LABELS)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ANSWERS)
+def test_question_by_hand(spark, customers, name):
+    rows = reports.BUSINESS_QUESTIONS[name](spark, customers).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(ANSWERS[name], key=str)
+
+
+def test_riskiest_segments_come_first_and_small_ones_are_left_out(spark, tmp_path):
+    sizes = {("One year", "Mailed check"): (40, 10), ("Two year", "Mailed check"): (29, 29), ("One year", "Electronic check"): (30, 15)}
+    ids = [(f"{contract} {payment} {i}", contract, payment, "Yes" if i < churned else "No")
+           for (contract, payment), (n, churned) in sizes.items() for i in range(n)]
+    store(spark, tmp_path, "accounts", "customer_id contract payment_method", [r[:3] for r in ids])
+    store(spark, tmp_path, "churn_status", "customer_id churn", [(r[0], r[3]) for r in ids])
+    assert [tuple(r) for r in reports.top_risk_segments(spark, str(tmp_path)).collect()] == [
+        ("One year", "Electronic check", 30, 50.0), ("One year", "Mailed check", 40, 25.0)]
 
 
 def test_rate_edge_cases(spark):
