@@ -7,9 +7,10 @@ with the least hash.  Equal windows choose equal parts, so only windows whose
 part occurs in another document go on, with parts of twice the length.  At the
 last level the part is the window itself, and the smallest id with it keeps it.
 
-Hashes meet in buckets, sized by the text there is.  What repeats within a slice
-of texts is settled there, and the slice sends each hash once.  So a passage that
-a third of all documents share is as many entries as there are slices.
+Hashes meet in buckets, sized by the text there is, and what is found returns to
+documents in as many places.  What repeats within a slice of texts is settled
+there, and the slice sends each hash once.  So a passage that a third of all
+documents share is as many entries as there are slices.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ SLICE, BUCKET = 8 << 20, 32 << 20
 #: Odd factors for two independent hashes.
 _FACTORS = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _ENTRIES = "bucket int, settled boolean, doc_ids array<long>, hashes array<long>, checks array<long>"
+_FOUND = "place int, doc_ids array<long>, hashes array<long>"
 
 
 def part_lengths(words: int) -> list[int]:
@@ -85,8 +87,24 @@ def settle(docs: np.ndarray, hashes: np.ndarray, checks: np.ndarray, last: bool)
     return (docs[ends] > docs[starts])[group], order, first
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array([values.view(np.int64)], pa.list_(pa.int64()))
+def dealt(keys: np.ndarray, shares: int, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The columns cut by the range of 64-bit keys that each row falls in."""
+    share = (keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
+    order = np.argsort(share, kind="stable")
+    share, columns = share[order], [c[order] for c in columns]
+    edges = np.flatnonzero(np.diff(share, prepend=np.uint64(shares), append=np.uint64(shares)))
+    for a, b in zip(edges, edges[1:]):
+        yield int(share[a]), [c[a:b] for c in columns]
+
+
+def _lists(*columns: np.ndarray) -> list[pa.Array]:
+    return [pa.array([c.view(np.int64)], pa.list_(pa.int64())) for c in columns]
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Single rows, those with the same first column together; they follow one another."""
+    rows = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+    return (group for _, group in groupby(rows, key=lambda row: row.column(0)[0].as_py()))
 
 
 def _asked(words: int, length: int, before: int | None, buckets: int):
@@ -94,7 +112,7 @@ def _asked(words: int, length: int, before: int | None, buckets: int):
     last = length == words
 
     def entries(bucket: int, settled: bool, *columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([settled]), *map(_signed, columns)],
+        return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([settled]), *_lists(*columns)],
                                           ["bucket", "settled", "doc_ids", "hashes", "checks"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +124,7 @@ def _asked(words: int, length: int, before: int | None, buckets: int):
                     continue
                 chosen, check = chosen_parts(hashed, length, words), part_hashes(hashed, words, 1) if last else None
                 if before:
-                    alive = np.isin(chosen_parts(hashed, before, words), np.frombuffer(b"".join(repeats), np.uint64))
+                    alive = np.isin(chosen_parts(hashed, before, words), np.frombuffer(repeats, np.uint64))
                     chosen, check = chosen[alive], check[alive] if last else None
                 chosen, at = np.unique(chosen, return_index=True)
                 docs.append(np.full(len(chosen), doc))
@@ -114,45 +132,50 @@ def _asked(words: int, length: int, before: int | None, buckets: int):
                 checks.append(check[at] if last else np.zeros(len(chosen), np.uint64))
             columns = [np.concatenate(c) for c in (docs, hashes, checks)]
             repeated, order, first = settle(*columns, last)
-            columns = [c[order] for c in columns]
+            docs, hashes, checks = (c[order] for c in columns)
             if repeated.any():
-                yield entries(int(columns[1][repeated][0] % np.uint64(buckets)), True, *(c[repeated] for c in columns))
-            columns = [c[first] for c in columns]
-            bucket = (columns[1] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets), append=np.uint64(buckets)))
-            for a, b in zip(edges, edges[1:]):
-                yield entries(int(bucket[a]), False, *(c[a:b] for c in columns))
+                yield entries(int(hashes[repeated][0] % np.uint64(buckets)), True, docs[repeated], hashes[repeated], np.empty(0, np.int64))
+            for bucket, found in dealt(hashes[first], buckets, docs[first], hashes[first], checks[first]):
+                yield entries(bucket, False, *found)
     return run
 
 
-def _answered(last: bool):
-    """The repeated hashes of each document, from the entries of a bucket, which follow one another."""
-    def by_document(docs: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _answered(last: bool, places: int):
+    """The repeated hashes in a bucket with their documents, cut by the places of these."""
+    def returned(docs: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.argsort(docs, kind="stable")
         docs, hashes = docs[order], hashes[order]
-        starts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
-        offsets = pa.py_buffer((np.append(starts, len(docs)) * 8).astype(np.int64))
-        blobs = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(hashes)])
-        return pa.RecordBatch.from_arrays([pa.array(docs[starts]), blobs.cast(pa.binary())], ["doc_id", "repeats"])
+        for place, found in dealt(docs.view(np.uint64) * np.uint64(_FACTORS[0]), places, docs, hashes):
+            yield pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), *_lists(*found)], ["place", "doc_ids", "hashes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((batch["bucket"][i].as_py(), batch["settled"][i].as_py(), *(batch[c][i].values.to_numpy() for c in ("doc_ids", "hashes", "checks")))
-                for batch in batches for i in range(batch.num_rows))
-        for _, bucket in groupby(rows, key=lambda row: row[0]):
+        for bucket in _grouped(batches):
             open_entries = []
-            for _, settled, *columns in bucket:
-                if settled:
-                    yield by_document(*columns[:2])
+            for row in bucket:
+                columns = [row.column(i).flatten().to_numpy() for i in (2, 3, 4)]
+                if row.column(1)[0].as_py():
+                    yield from returned(*columns[:2])
                 else:
                     open_entries.append(columns)
             if open_entries:
                 docs, hashes, checks = (np.concatenate(c) for c in zip(*open_entries))
                 repeated, order, _ = settle(docs, hashes.view(np.uint64), checks, last)
-                if repeated.any():
-                    yield by_document(docs[order][repeated], hashes[order][repeated])
+                yield from returned(docs[order][repeated], hashes[order][repeated])
     return run
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a place, with all of its repeated hashes."""
+    for place in _grouped(batches):
+        docs, hashes = (np.concatenate(c) for c in zip(*((row.column(1).flatten().to_numpy(), row.column(2).flatten().to_numpy()) for row in place)))
+        order = np.argsort(docs, kind="stable")
+        docs, hashes = docs[order], hashes[order]
+        starts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
+        offsets = pa.py_buffer((np.append(starts, len(docs)) * 8).astype(np.int64))
+        blobs = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(hashes)])
+        yield pa.RecordBatch.from_arrays([pa.array(docs[starts]), blobs.cast(pa.binary())], ["doc_id", "repeats"])
+
+
 def repeated_windows(texts: DataFrame, words: int = WINDOW) -> DataFrame:
     """Per document the hashes of its windows that also occur in one with a smaller id.
 
@@ -161,12 +184,11 @@ def repeated_windows(texts: DataFrame, words: int = WINDOW) -> DataFrame:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET) + 1
-    known, before = texts.withColumn("repeats", F.lit(None).cast("array<binary>")), None
+    known, before = texts.withColumn("repeats", F.lit(None).cast("binary")), None
     for length in part_lengths(words):
         answers = (known.select("doc_id", F.col("text").cast("binary"), "repeats").mapInArrow(_asked(words, length, before, buckets), _ENTRIES)
-                   .repartition("bucket").sortWithinPartitions("bucket")
-                   .mapInArrow(_answered(length == words), "doc_id long, repeats binary")
-                   .groupBy("doc_id").agg(F.collect_list("repeats").alias("repeats")))
+                   .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_answered(length == words, buckets), _FOUND)
+                   .repartition("place").sortWithinPartitions("place").mapInArrow(_gathered, "doc_id long, repeats binary"))
         # A left join, like the one that takes the words out, so that Spark moves the texts once for both.
         known, before = texts.join(answers, "doc_id", "left"), length
     return answers
@@ -201,7 +223,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = WINDOW) -> DataFrame:
                 found = (text or b"").split()
                 sizes.append(len(found))
                 if repeated and len(found) >= words:
-                    again = np.isin(chosen_parts(hashed_words(found), words, words), np.frombuffer(b"".join(repeated), np.uint64))
+                    again = np.isin(chosen_parts(hashed_words(found), words, words), np.frombuffer(repeated, np.uint64))
                     change = np.zeros(len(found) + 1, np.int64)
                     change[:len(again)] += again
                     change[words:words + len(again)] -= again
