@@ -103,7 +103,7 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10_000,
     return out.drop("_c", "_i", count_col)
 
 
-def _compressed_ranks(df: DataFrame, label: str, hash_col: str,
+def compressed_ranks(df: DataFrame, label: str, hash_col: str,
                       bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Distinct rows with ``_copies`` and ``_start``: the 0-based position of
     their first copy within the class, in seeded hash order.
@@ -146,7 +146,7 @@ def stratified_split(df: DataFrame, label: str, hash_col: str = "_h",
     quota = F.lit(0)
     for k, q in quotas.items():
         quota = F.when(F.col(label) == k, F.lit(q)).otherwise(quota)
-    ranked = _compressed_ranks(df, label, hash_col)
+    ranked = compressed_ranks(df, label, hash_col)
     train = F.least(F.greatest(quota - F.col("_start"), F.lit(0)), F.col("_copies"))
     parts = ranked.withColumn("_parts", F.array(
         F.struct(F.lit("train").alias("split"), train.alias("_n")),
@@ -171,7 +171,7 @@ def stratified_folds(df: DataFrame, label: str, folds: int = 3, hash_col: str =
     base = F.lit(0).cast("long")
     for k, s in start.items():
         base = F.when(F.col(label) == k, F.lit(s).cast("long")).otherwise(base)
-    ranked = _compressed_ranks(df, label, hash_col)
+    ranked = compressed_ranks(df, label, hash_col)
     a = base + F.col("_start")
     b = a + F.col("_copies")
 

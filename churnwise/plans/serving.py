@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +24,16 @@ from churnwise.session import job_dir, spread, staged
 from churnwise.sources import tables as tb
 
 
+#: What an answer to a request holds.
+ANSWER = ["request_id", "customer_id", "model", "churn_probability", "risk_level", "top_reasons", "error"]
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """A selected model as a later job loads it."""
 
     name: str
-    fitted: Model
+    fitted: object
     features: tuple[str, ...]
     means: tuple[float, ...]
     scales: tuple[float, ...]
@@ -59,12 +62,12 @@ def answer_customers(spark: SparkSession, data_dir: str, model: SavedModel) -> D
 
 
 def answer_requests(requests: DataFrame, model: SavedModel) -> DataFrame:
-    """An answer for every request; bad ones keep their error and get no score."""
+    """An answer for every request; bad ones keep their error and get neither score nor reasons."""
     parsed = staged(serving_feature_frame(parse_frame(requests), list(model.features)).select(
         "request_id", "customer_id", "error", F.col("features").alias("x")), "parsed_requests")
     good = model.answers(parsed.where("error is null"), ["request_id", "customer_id", "error"])
-    bad = parsed.where("error is not null").drop("x")
-    return good.unionByName(bad, allowMissingColumns=True)
+    bad = parsed.where("error is not null").drop("x").withColumns({"model": F.lit(model.name), "top_reasons": F.array().cast("array<string>")})
+    return good.unionByName(bad, allowMissingColumns=True).select(*ANSWER)
 
 
 def serve_selected_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

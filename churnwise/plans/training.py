@@ -13,6 +13,7 @@ import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from churnwise.operators.ranking import (
 )
 from churnwise.operators.scaling import fit_scaler
 from churnwise.operators.smote import smote as smote_op
+from churnwise.operators.trees import TreeEnsemble, forest_ensemble, forest_trees
 from churnwise.session import checkpointed, job_dir, staged
 from churnwise.sources import tables as tb
 
@@ -276,28 +278,26 @@ def dataset_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 # -- searches ------------------------------------------------------------------
-def _fold_f1(train_folds: DataFrame, make, fold: int) -> float:
-    """F1 on one fold of a model fitted on the other folds."""
-    fitted = make().fit(md.with_vector(train_folds.where(F.col("fold") != fold)))
-    return md.f1_of(md.positive_probability(fitted, train_folds.where(F.col("fold") == fold)))
+def _balanced_folds(spark, data_dir, sets: dict | None = None) -> DataFrame:
+    """The balanced train set with three stratified folds."""
+    train = (sets or prepared_sets(spark, data_dir))["train"]
+    hashed = train.withColumn("_h", content_hash(SEED, F.col("kind"), F.col("customer_id"), F.col("vec"), F.col(LABEL)))
+    return folds_op(hashed, LABEL, 3).drop("_h").transform(checkpointed)
 
 
-def _balanced_folds(spark, data_dir):
-    sets = prepared_sets(spark, data_dir)
-    tr = sets["train"].withColumn("_h", content_hash(SEED, F.col("kind"), F.col("customer_id"),
-                                                      F.col("vec"), F.col(LABEL)))
-    return folds_op(tr, LABEL, 3).drop("_h").transform(checkpointed), sets
-
-
-def _search(settings, make_for, folds_df, folds: int = 3):
+def _search(settings: list[tuple], fit, folds_df: DataFrame, folds: int = 3) -> tuple[list[float], int]:
     """Mean F1 over the folds for each setting, and the index of the best.
 
-    Every (setting, fold) fit is an independent job; they run concurrently.
+    ``fit(rows, *setting)`` returns a model.  Every (setting, fold) fit is an
+    independent job; they run concurrently.
     """
-    pairs = [(i, f) for i in range(len(settings)) for f in range(folds)]
+    def fold_f1(pair: tuple[int, int]) -> float:
+        setting, fold = pair
+        fitted = fit(folds_df.where(F.col("fold") != fold), *settings[setting])
+        return md.f1_of(md.positive_probability(fitted, folds_df.where(F.col("fold") == fold)))
+
     with ThreadPoolExecutor(max_workers=parallel_fits(folds_df.sparkSession)) as pool:
-        f1 = list(pool.map(lambda p: _fold_f1(folds_df, lambda: make_for(settings[p[0]]), p[1]),
-                           pairs))
+        f1 = list(pool.map(fold_f1, [(i, f) for i in range(len(settings)) for f in range(folds)]))
     scores = [sum(f1[i * folds:(i + 1) * folds]) / folds for i in range(len(settings))]
     best = max(range(len(settings)), key=lambda i: (scores[i], -i))
     return scores, best
@@ -321,66 +321,65 @@ def boosting_settings() -> list[tuple]:
     return random.Random(SEED).sample(BOOSTING_GRID, BOOSTING_DRAWS)
 
 
-def _forest_for(s):
-    """``min_samples_split`` 2 or 5 maps to ``minInstancesPerNode`` 1 or 2."""
-    return md.random_forest(s[0], s[1], max(1, s[2] // 2))
+def fit_forest(rows: DataFrame, trees: int, depth: int, least_to_split: int) -> TreeEnsemble:
+    """A forest in which nodes with fewer than ``least_to_split`` rows are not split."""
+    fitted = md.random_forest(trees, depth).fit(md.with_vector(rows))
+    return forest_ensemble(forest_trees(rows.sparkSession, fitted, job_dir(rows.sparkSession, "forest")), least_to_split)
 
 
-def _boosting_for(s):
-    return md.boosting(s[0], s[1], s[2])
+def fit_boosting(rows: DataFrame, rounds: int, depth: int, rate: float, penalty: float) -> TreeEnsemble:
+    return boosting.fit(rows, LABEL, rounds, depth, rate, penalty)
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four of eight forest settings by 3-fold F1; the best is refitted on all rows.
+def fit_logistic(rows: DataFrame, c: float):
+    """``regParam`` follows from the rows of each fit."""
+    return md.logistic(c, rows.count()).fit(md.with_vector(rows))
 
-    ``min_samples_split`` 2 or 5 maps to MLlib's ``minInstancesPerNode`` 1 or 2
-    (a split needs at least twice that many rows).
-    """
-    settings = forest_settings()
-    folds_df, _ = _balanced_folds(spark, data_dir)
-    scores, best = _search(settings, _forest_for, folds_df)
-    _forest_for(settings[best]).fit(md.with_vector(folds_df))
-    rows = [(t, d, m, sc, i == best) for i, ((t, d, m), sc) in enumerate(zip(settings, scores))]
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, min_samples_split int, "
-                                       "mean_cv_f1 double, chosen boolean")
 
+PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
 
-def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten of 81 boosting settings by 3-fold F1; the best is refitted on all rows."""
-    settings = boosting_settings()
-    folds_df, _ = _balanced_folds(spark, data_dir)
-    scores, best = boosting.search(folds_df, settings, LABEL)
-    rows = [(r, d, lr, l2, sc, i == best)
-            for i, ((r, d, lr, l2), sc) in enumerate(zip(settings, scores))]
-    return spark.createDataFrame(rows, "num_rounds int, max_depth int, learning_rate double, "
-                                       "l2_penalty double, mean_cv_f1 double, chosen boolean")
+#: For each model that can be tuned: the names of its settings, the settings to try, and the fit that applies them.
+SEARCHES = {
+    "Random Forest": (("num_trees", "max_depth", "min_samples_split"), forest_settings, fit_forest),
+    "Gradient Boosting": (("num_rounds", "max_depth", "learning_rate", "l2_penalty"), boosting_settings, fit_boosting),
+    "Logistic Regression": (("c",), lambda: [(c,) for c in PENALTIES], fit_logistic),
+}
 
 
-PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
+def tuned(name: str, folds_df: DataFrame) -> tuple[list[tuple], list[float], int]:
+    """The settings tried for a model, their mean F1 over the folds, and the index of the best."""
+    _, settings_of, fit = SEARCHES[name]
+    settings = settings_of()
+    if fit is fit_boosting:
+        return settings, *boosting.search(folds_df, settings, LABEL)
+    return settings, *_search(settings, fit, folds_df)
 
 
-def _logistic_search(folds_df: DataFrame, folds: int = 3):
-    """3-fold F1 of every penalty strength, each fit's ``regParam`` from its own rows."""
-    sizes = {f: folds_df.where(F.col("fold") != f).count() for f in range(folds)}
-    pairs = [(c, f) for c in PENALTIES for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallel_fits(folds_df.sparkSession)) as pool:
-        f1 = list(pool.map(lambda p: _fold_f1(folds_df, lambda: md.logistic(p[0], sizes[p[1]]), p[1]),
-                           pairs))
-    scores = [sum(f1[i * folds:(i + 1) * folds]) / folds for i in range(len(PENALTIES))]
-    best = max(range(len(PENALTIES)), key=lambda i: (scores[i], -i))
-    return list(PENALTIES), scores, best
+def _tuning(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Search, refit the best setting on all rows, and list what was tried."""
+    folds_df = _balanced_folds(spark, data_dir)
+    settings, scores, best = tuned(name, folds_df)
+    SEARCHES[name][2](folds_df, *settings[best])
+    rows = [(*setting, score, i == best) for i, (setting, score) in enumerate(zip(settings, scores))]
+    return spark.createDataFrame(rows, f"{schema}, mean_cv_f1 double, chosen boolean")
 
 
-def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five penalty strengths by 3-fold F1; the best is refitted on all rows.
+def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four of eight forest settings by 3-fold F1; the best is refitted on all rows."""
+    return _tuning(spark, data_dir, "Random Forest", "num_trees int, max_depth int, min_samples_split int")
+
+
+def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten of 81 boosting settings by 3-fold F1; the best is refitted on all rows.
 
-    ``regParam`` is recomputed from each fit's own row count.
+    Beyond ``boosting.MOST_ROWS`` rows the settings are compared on a sample.
     """
-    folds_df, _ = _balanced_folds(spark, data_dir)
-    cs, scores, best = _logistic_search(folds_df)
-    md.logistic(cs[best], folds_df.count()).fit(md.with_vector(folds_df))
-    return spark.createDataFrame([(c, s, i == best) for i, (c, s) in enumerate(zip(cs, scores))],
-                                 "c double, mean_cv_f1 double, chosen boolean")
+    return _tuning(spark, data_dir, "Gradient Boosting", "num_rounds int, max_depth int, learning_rate double, l2_penalty double")
+
+
+def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five penalty strengths by 3-fold F1; the best is refitted on all rows."""
+    return _tuning(spark, data_dir, "Logistic Regression", "c double")
 
 
 def settings_json(d: dict) -> str:
@@ -432,62 +431,32 @@ def train_compare_models(spark: SparkSession, data_dir: str, sets: dict | None =
     return board, scored
 
 
-def _logistic_for(n):
-    def make(s):
-        return md.logistic(s[0], n)
-    return make
-
-
 def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shortlist the two best models by test F1, tune them, keep and save the best.
 
     KNN has no search, so it is skipped when shortlisted and never wins.  The
     kept model is saved with its scaler, feature order, name and background rows.
+    Beside it lie ``leaderboard``, the scores of all four models, and
+    ``tuned_scores``, those of the tuned ones.
     """
     out = out_dir or job_dir(spark, "selected_model")
     sets = prepared_sets(spark, data_dir)
     board, _ = train_compare_models(spark, data_dir, sets)
-    shortlist = [r["model"] for r in board.limit(2).collect()]
-    folds_df = folds_op(sets["train"].withColumn("_h", content_hash(
-        SEED, F.col("kind"), F.col("customer_id"), F.col("vec"), F.col(LABEL))), LABEL, 3) \
-        .drop("_h").transform(checkpointed)
-    n = sets["train"].count()
+    board.write.mode("overwrite").parquet(f"{out}/leaderboard")
+    shortlist = [r["model"] for r in spark.read.parquet(f"{out}/leaderboard").orderBy(F.col("f1").desc(), "model").limit(2).collect()]
+    folds_df = _balanced_folds(spark, data_dir, sets)
     candidates = []
     for name in shortlist:
-        if name == "Random Forest":
-            settings = forest_settings()
-            make = _forest_for
-            keys = ("num_trees", "max_depth", "min_samples_split")
-        elif name == "Gradient Boosting":
-            settings = boosting_settings()
-            make = _boosting_for
-            keys = ("num_rounds", "max_depth", "learning_rate", "l2_penalty")
-        elif name == "Logistic Regression":
-            settings = [(c,) for c in PENALTIES]
-            make = _logistic_for(n)
-            keys = ("c",)
-        else:
-            continue
-        if name == "Logistic Regression":
-            _, _, best = _logistic_search(folds_df)
-        elif name == "Gradient Boosting":
-            _, best = boosting.search(folds_df, settings, LABEL)
-        else:
-            _, best = _search(settings, make, folds_df)
-        chosen = settings[best]
-        final = (md.logistic(chosen[0], n) if name == "Logistic Regression" else make(chosen))
-        fitted = final.fit(md.with_vector(sets["train"]))
-        f1 = md.f1_of(md.positive_probability(fitted, sets["test"]))
-        candidates.append((f1, name, dict(zip(keys, chosen)), fitted))
+        if name in SEARCHES:
+            settings, _, best = tuned(name, folds_df)
+            fitted = SEARCHES[name][2](sets["train"], *settings[best])
+            f1 = md.f1_of(md.positive_probability(fitted, sets["test"]))
+            candidates.append((f1, name, dict(zip(SEARCHES[name][0], settings[best])), fitted))
     if not candidates:
         raise ValueError("no shortlisted model has a search")
     f1, name, chosen, fitted = max(candidates, key=lambda c: c[0])
-    fitted.write().overwrite().save(f"{out}/model")
-    sets["scaler"].to_frame(spark).write.mode("overwrite").parquet(f"{out}/scaler")
-    spark.createDataFrame([(name, json.dumps(sets["names"]))], "model_name string, feature_order string") \
-        .write.mode("overwrite").parquet(f"{out}/meta")
-    sets["train"].select("vec").orderBy(F.xxhash64(F.lit(SEED), "vec")).limit(BACKGROUND_ROWS) \
-        .write.mode("overwrite").parquet(f"{out}/background")
+    background = sets["train"].select("vec").orderBy(F.xxhash64(F.lit(SEED), "vec")).limit(BACKGROUND_ROWS)
+    save_selected(spark, out, name, fitted, sets["names"], sets["scaler"].to_frame(spark), background)
     report = spark.createDataFrame([(c[1], settings_json(c[2]), float(c[0])) for c in candidates],
                                    "model string, settings string, test_f1 double")
     report.write.mode("overwrite").parquet(f"{out}/tuned_scores")
@@ -529,14 +498,22 @@ def evaluate_trained_models(spark: SparkSession, data_dir: str, out_dir: str | N
     return rows
 
 
+def save_selected(spark: SparkSession, path: str, name: str, fitted, features: list[str], scaler: DataFrame, background: DataFrame) -> None:
+    """Save a model with all that scoring and explaining new rows takes."""
+    if isinstance(fitted, TreeEnsemble):
+        fitted.save(spark, f"{path}/model")
+    else:
+        fitted.write().overwrite().save(f"{path}/model")
+    scaler.write.mode("overwrite").parquet(f"{path}/scaler")
+    background.write.mode("overwrite").parquet(f"{path}/background")
+    spark.createDataFrame([(name, json.dumps(features))], "model_name string, feature_order string").write.mode("overwrite").parquet(f"{path}/meta")
+
+
 def load_selected(spark: SparkSession, path: str):
-    """A model saved by :func:`select_model`: ``(model, scaler frame, name, features)``."""
-    from pyspark.ml.classification import (
-        GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel,
-    )
+    """A model saved by :func:`save_selected`: ``(model, scaler frame, name, features)``."""
     meta = spark.read.parquet(f"{path}/meta").collect()[0]
-    loader = {"Logistic Regression": LogisticRegressionModel,
-              "Random Forest": RandomForestClassificationModel,
-              "Gradient Boosting": GBTClassificationModel}[meta["model_name"]]
-    return (loader.load(f"{path}/model"), spark.read.parquet(f"{path}/scaler"),
-            meta["model_name"], json.loads(meta["feature_order"]))
+    if meta["model_name"] == "Logistic Regression":
+        model = LogisticRegressionModel.load(f"{path}/model")
+    else:
+        model = TreeEnsemble.load(spark, f"{path}/model")
+    return model, spark.read.parquet(f"{path}/scaler"), meta["model_name"], json.loads(meta["feature_order"])

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -97,13 +100,21 @@ def spread(df):
     return df.repartition(cores) if parts < cores else df
 
 
+def send_to_tasks(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Broadcast a bounded value; the returned function reads it within a task.
+
+    Its classes travel with it, so executors need not have this package.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
+
+
 def ship_by_value(module) -> None:
     """Pickle ``module``'s functions and classes by value into Python tasks.
 
     Tasks then run without the package installed on the executors (no
     ``--py-files`` needed); only NumPy and pandas must be present there.
     """
-    from pyspark import cloudpickle
     try:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:

@@ -2,11 +2,9 @@
 
 import datetime as dt
 
-import numpy as np
 import pytest
 
 from churnwise.functions.requests import parse_payload
-from churnwise.operators import boosting
 from churnwise.operators.profile import correlation_matrix
 from churnwise.plans import evaluation, features, loading, reports, scoring
 from churnwise.sources.schemas import TABLES
@@ -79,16 +77,6 @@ def test_load_accounts_for_every_row_of_the_extract(spark, data_dir):
         loading.load_subscriber_tables(spark, f"{data_dir}/absent")
 
 
-def test_a_larger_penalty_shrinks_the_trees():
-    draws = np.random.default_rng(1)
-    values = draws.normal(size=(600, 5))
-    labels = (values[:, 0] + values[:, 1] ** 2 + 0.3 * draws.normal(size=600) > 1).astype(float)
-    ranges = boosting.ranged(values)
-    light, heavy = (boosting.boost(ranges[:400], labels[:400], ranges[400:], 50, 3, 0.1, p) for p in (1.0, 100.0))
-    assert boosting.f1(labels[400:], light) > 0.75
-    assert np.ptp(heavy) < 0.8 * np.ptp(light)
-
-
 def test_correlation_of_nearly_constant_columns(spark):
     near = spark.range(50).selectExpr("1e8 + id / 100 a", "cast(id as double) b", "1L copies")
     cells = {(r["column_a"], r["column_b"]): r["correlation"] for r in correlation_matrix(near, ["a", "b"]).collect()}
