@@ -85,7 +85,8 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10_000,
     Counts up to ``chunk`` expand in place.  Larger counts (a hot group of
     identical rows) are first cut into chunks that are spread over the
     cluster, so no single task generates the whole group; every array built
-    is at most ``chunk`` long.  With ``index_col`` each copy also gets its
+    is at most ``chunk`` long.  The number of parts is stated, since adaptive
+    execution would merge these few rows before they are multiplied.  With ``index_col`` each copy also gets its
     0-based copy number, which does not depend on partitioning.
     """
     n = F.col(count_col).cast("long")
@@ -94,7 +95,7 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10_000,
              .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), n))))
     big = (df.where(n > chunk)
            .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
-           .repartition("_c")
+           .repartition(df.sparkSession.sparkContext.defaultParallelism, "_c")
            .withColumn("_i", F.explode(F.sequence(
                F.lit(1).cast("long"), F.least(F.lit(chunk).cast("long"), n - F.col("_c") * chunk)))))
     out = small.unionByName(big)

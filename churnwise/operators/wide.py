@@ -1,7 +1,9 @@
 """The wide view: the four stored tables joined on the customer key.
 
-Two forms are built.  :func:`wide_view` is the plain inner join, one row per
+Three forms are built.  :func:`wide_view` is the plain inner join, one row per
 combination of matching rows (repeated keys multiply), as reports export it.
+:func:`counted_wide_view` holds each of its groups of copies once, for jobs that
+compute something for every row.
 :func:`weighted_wide_view` joins the label table already reduced to one row
 per customer, and carries how many label copies each row stands for in
 ``copies``; aggregates over it weight by ``copies`` and give the same numbers
@@ -14,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.operators.ranking import repeat_rows
 from churnwise.operators.segments import label_counts
+from churnwise.sources import tables as tb
 from churnwise.sources.schemas import WIDE_COLUMNS
 
 KEY = "customer_id"
@@ -24,11 +28,23 @@ def _non_null(df: DataFrame) -> DataFrame:
     return df.where(F.col(KEY).isNotNull())
 
 
+def counted_wide_view(subscribers: DataFrame, accounts: DataFrame, services: DataFrame,
+                      churn_status: DataFrame) -> DataFrame:
+    """The wide view's distinct label rows, with how many copies each stands for in ``copies``.
+
+    Copies of a label are counted before the join, so they never gather in the
+    task of their customer.
+    """
+    labels = _non_null(churn_status).groupBy(KEY, "churn").agg(F.count(F.lit(1)).alias("copies"))
+    joined = (_non_null(subscribers).join(_non_null(accounts), KEY)
+              .join(_non_null(services), KEY).join(labels, KEY))
+    return joined.select(*WIDE_COLUMNS, "copies")
+
+
 def wide_view(subscribers: DataFrame, accounts: DataFrame, services: DataFrame,
               churn_status: DataFrame) -> DataFrame:
-    joined = (_non_null(subscribers).join(_non_null(accounts), KEY)
-              .join(_non_null(services), KEY).join(_non_null(churn_status), KEY))
-    return joined.select(*WIDE_COLUMNS)
+    """The plain inner join; a row with very many copies is dealt out to many tasks."""
+    return repeat_rows(counted_wide_view(subscribers, accounts, services, churn_status), "copies")
 
 
 def weighted_wide_view(subscribers: DataFrame, accounts: DataFrame, services: DataFrame,
@@ -40,8 +56,9 @@ def weighted_wide_view(subscribers: DataFrame, accounts: DataFrame, services: Da
     return joined.select(*WIDE_COLUMNS, "copies", "churned")
 
 
+def stored_tables(spark, data_dir: str) -> tuple[DataFrame, ...]:
+    return tuple(read(spark, data_dir) for read in (tb.subscribers, tb.accounts, tb.services, tb.churn_status))
+
+
 def from_tables(spark, data_dir: str, weighted: bool = True) -> DataFrame:
-    from churnwise.sources import tables as tb
-    args = (tb.subscribers(spark, data_dir), tb.accounts(spark, data_dir),
-            tb.services(spark, data_dir), tb.churn_status(spark, data_dir))
-    return weighted_wide_view(*args) if weighted else wide_view(*args)
+    return (weighted_wide_view if weighted else wide_view)(*stored_tables(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from churnwise.functions import features as fx
 from churnwise.operators import features as ft
 from churnwise.operators import wide as wide_ops
-from churnwise.session import job_dir
+from churnwise.operators.ranking import repeat_rows
+from churnwise.session import job_dir, staged
 from churnwise.sources import tables as tb
 
 
@@ -50,34 +51,38 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "contract", fx.contract_ordinal(F.col("contract")).alias("contract_ordinal"))
 
 
+def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined tables, written once for all that reads them; ``copies`` says how often each row occurs."""
+    return staged(wide_ops.counted_wide_view(*wide_ops.stored_tables(spark, data_dir)), "wide")
+
+
 def binary_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = wide_ops.from_tables(spark, data_dir, weighted=False)
-    return w.select("customer_id", *[fx.binary(F.col(c)).alias(c) for c in fx.BINARY_COLUMNS],
-                    fx.binary(F.col("churn")).alias("churn_binary"))
+    """The four yes/no columns and the label as 0 or 1."""
+    wide = wide_ops.counted_wide_view(*wide_ops.stored_tables(spark, data_dir))
+    return repeat_rows(wide.select("customer_id", *[fx.binary(F.col(c)).alias(c) for c in fx.BINARY_COLUMNS],
+                                   fx.binary(F.col("churn")).alias("churn_binary"), "copies"), "copies")
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dummies of the eleven nominal columns as ``map<string, int>``."""
-    w = wide_ops.from_tables(spark, data_dir, weighted=False)
-    vocab = ft.fit_vocabulary(w)
-    df = ft.with_tenure_group(w)
+    wide = _wide(spark, data_dir)
+    vocab = ft.fit_vocabulary(wide)
     ind = [F.when(F.col(c) == lv, 1).otherwise(0) for c, kept in vocab.levels for lv in kept]
     names = F.array(*[F.lit(n) for n in vocab.names])
-    return df.select("customer_id", F.map_from_arrays(names, F.array(*ind)).alias("dummies"))
+    return repeat_rows(ft.with_tenure_group(wide).select("customer_id", F.map_from_arrays(names, F.array(*ind)).alias("dummies"), "copies"), "copies")
 
 
-def engineered(wide: DataFrame, vocab=None) -> DataFrame:
+def engineered(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(customer_id, features map<string,double>, churn_binary)`` per wide row."""
-    vocab = vocab or ft.fit_vocabulary(wide)
-    vals = ft.feature_values(wide, vocab)
-    names = ft.feature_names(vocab)
-    return vals.select("customer_id", ft.as_map(F.col("values"), names).alias("features"),
-                       "churn_binary")
+    wide = _wide(spark, data_dir)
+    vocab = ft.fit_vocabulary(wide)
+    values = ft.feature_values(wide, vocab, ("customer_id", "copies"))
+    features = ft.as_map(F.col("values"), ft.feature_names(vocab))
+    return repeat_rows(values.select("customer_id", features.alias("features"), "churn_binary", "copies"), "copies")
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole feature job: join, fill, derive, encode and write; returns the written table."""
-    w = wide_ops.from_tables(spark, data_dir, weighted=False)
     out = out_dir or job_dir(spark, "feature_table")
-    engineered(w).write.mode("overwrite").parquet(out)
+    engineered(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -267,7 +267,7 @@ def dataset_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     from churnwise.plans.features import engineered
     out = out_dir or job_dir(spark, "roundtrip")
-    table = engineered(wide_ops.from_tables(spark, data_dir, weighted=False))
+    table = engineered(spark, data_dir)
     table.write.mode("overwrite").parquet(f"{out}/feature_table")
     sets = prepared_sets(spark, data_dir)
     for name, df in [("train_balanced", sets["train"]), ("test_scaled", sets["test"]),
