@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.text import in_slices, send_to_tasks, table
-from churnwise.llm.tokens import read_ranks, tokenizer
+from churnwise.llm.tokens import encode, read_ranks, tokenizer
 
 ROW_TOKENS = 2048
 VOCABULARY = "byte_bpe_50k"
@@ -108,7 +108,7 @@ def pack_documents(docs: DataFrame, row_tokens: int = ROW_TOKENS, vocabulary: st
         coder, segments, gathered = tokenizer(read_ids()), [], 0
         for batch in in_slices(batches, 1):
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.append(coder.encode_to_numpy(text or "", disallowed_special=()), np.uint32(END))
+                ids = np.append(encode(coder, text), np.uint32(END))
                 segments += [(doc, at, ids[at:at + row_tokens]) for at in range(0, len(ids), row_tokens)]
                 gathered += len(ids)
                 if gathered >= GATHERED:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.text import in_slices, send_to_tasks, table
-from churnwise.llm.tokens import read_ranks, tokenizer
+from churnwise.llm.tokens import encode, read_ranks, tokenizer
 from churnwise.session import job_dir
 
 TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
@@ -41,7 +41,7 @@ def count_changes(changes: DataFrame, tokenizers: Sequence[str] = TOKENIZERS, fo
         for batch in in_slices(batches, 0):
             texts = batch.column(0).to_pylist()
             for name, coder in coders.items():
-                counts = pa.array([len(coder.encode_ordinary(t or "")) for t in texts], pa.int64())
+                counts = pa.array([len(encode(coder, t)) for t in texts], pa.int64())
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array([name] * len(texts)), counts],
                                                  ["source", "lang", "sign", "tokenizer", "tokens"])
 
