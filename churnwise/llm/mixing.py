@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnwise.llm.text import count_words, table
+from churnwise.llm.text import count_words, free_names, table
 from churnwise.session import staged
 
 WEIGHTS = (5, 2, 1)
@@ -31,10 +31,10 @@ def quality_weight(text: Column) -> Column:
     return F.coalesce(F.greatest(F.lit(0.25), 1 - 5 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(0.25))
 
 
-def sampling_key(doc_id: Column, weight: Column, seed: int = SEED) -> Column:
-    """An exponential draw over ``weight``, the same in every run for the same id."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 12) + 0.5) / float(1 << 52)
-    return -F.log(uniform) / weight
+def sampling_key(weight: Column, seed: int = SEED) -> Column:
+    """An exponential draw over ``weight``, the same in every run for the same id; a row without one draws by its text."""
+    drawn = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return -F.log((F.shiftrightunsigned(drawn, 12) + 0.5) / float(1 << 52)) / weight
 
 
 def _source_key(source: Column) -> Column:
@@ -96,7 +96,7 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs:
 def _sized(docs: DataFrame, weight: Column | None) -> DataFrame:
     weight = quality_weight(F.col("text")) if weight is None else weight
     return docs.select("doc_id", _source_key(F.col("source")).alias("source_key"), count_words(F.col("text")).alias("size"),
-                       sampling_key(F.col("doc_id"), weight).alias("key"))
+                       sampling_key(weight).alias("key"))
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: int = MOST_EPOCHS,
@@ -104,17 +104,19 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_epoc
     """The rows of the mix: each document as often as the mix takes it, with its own columns.
 
     ``weight`` is the quality weight, by default from the text itself.  Rows
-    with the same id share a key and are taken together.  Documents without
-    words are in no mix.
+    with the same id share a key and are taken together; rows without an id
+    draw by their texts.  Documents without words are in no mix.  Null and
+    empty sources are sources of their own.  All columns pass through.
     """
     sized = _sized(docs, weight)
     plan = plan_mix(staged(sized.drop("doc_id"), "mix_sizes"), weights, most_epochs)
     weight = quality_weight(F.col("text")) if weight is None else weight
-    copies = F.col("_epochs") + (sampling_key(F.col("doc_id"), weight) <= F.col("_cut")).cast("int")
-    plan = plan.select(F.col("source_key").alias("_source"), F.col("epochs").alias("_epochs"), F.col("cut").alias("_cut"))
-    return (docs.where(count_words(F.col("text")) > 0).withColumn("_source", _source_key(F.col("source")))
-            .join(plan, "_source").withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    source, epochs, cut, copy = free_names(docs, "source_key", "epochs", "cut", "copy")
+    plan = plan.select(F.col("source_key").alias(source), F.col("epochs").alias(epochs), F.col("cut").alias(cut))
+    copies = F.col(epochs) + (sampling_key(weight) <= F.col(cut)).cast("int")
+    return (docs.where(count_words(F.col("text")) > 0).withColumn(source, _source_key(F.col("source")))
+            .join(plan, source).withColumn(copy, copies).where(F.col(copy) > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy)))).select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def mix_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

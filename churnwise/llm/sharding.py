@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnwise.llm.text import table
+from churnwise.llm.text import free_names, table
 from churnwise.session import job_dir, staged
 
 SLOTS = 8192
@@ -110,10 +110,11 @@ def shard_documents(docs: DataFrame, shards: int = 40, map_path: str | None = No
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
     version = store_map(docs.select(slot.alias("virtual_slot"), size.alias("size")), path, shards,
                         after=latest_version(docs.sparkSession, path))
+    slot_name, shard_name = free_names(docs, "slot", "dealt")
     placed = read_map(docs.sparkSession, path, version).select(
-        F.col("virtual_slot").alias("_slot"), F.col("shard").alias("_shard"))
-    return (docs.drop("shard").withColumn("_slot", slot).join(placed, "_slot").drop("_slot")
-            .withColumnRenamed("_shard", "shard"))
+        F.col("virtual_slot").alias(slot_name), F.col("shard").alias(shard_name))
+    return (docs.drop("shard").withColumn(slot_name, slot).join(placed, slot_name).drop(slot_name)
+            .withColumnRenamed(shard_name, "shard"))
 
 
 def shard_catalog(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:

@@ -57,6 +57,17 @@ def test_odd_rows(spark, tmp_path):
     rows = mixing.mix_ledger(spark, stored(spark, ODD, tmp_path)).collect()
     assert len(rows) == len(ODD) and sum(r["taken"] for r in rows) > 0
     assert all(r["taken"] == 0 for r in rows if r["size"] == 0)
-    extra = frame(spark, ODD).selectExpr("*", "1 key", "2 cut", "3 size")
-    assert mixing.mix_documents(extra).columns == extra.columns
+    extra = frame(spark, ODD).selectExpr("*", "1 key", "2 cut", "3 size", "4 source_key", "5 copy", "6 epochs", "7 _source", "8 _copies")
+    mix = mixing.mix_documents(extra)
+    assert mix.columns == extra.columns
+    assert {tuple(r)[5:] for r in mix.collect()} == {(1, 2, 3, 4, 5, 6, 7, 8)}
     assert mixing.mix_documents(frame(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_draw_one_by_one(spark):
+    """Two sources of 1,000 rows; one is to give two thirds, the other fills up."""
+    rows = [(None, f"{source} {i}" + " word" * 8, "en", source, 0) for source in "ab" for i in range(1000)]
+    taken = mixing.mix_documents(frame(spark, rows), weights=(1, 2), most_epochs=1).groupBy("source").count().collect()
+    assert {r["source"]: r["count"] for r in taken} == {"a": 1000, "b": 1000}
+    taken = mixing.mix_documents(frame(spark, rows), weights=(1, 2)).groupBy("source").count().collect()
+    assert {r["source"]: abs(r["count"] - n) <= 1 for r, n in zip(sorted(taken), (667, 1333))} == {"a": True, "b": True}

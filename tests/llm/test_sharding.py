@@ -53,5 +53,7 @@ def test_odd_rows_keep_their_columns(spark, tmp_path):
     out = sharding.shard_documents(frame(spark, ODD).selectExpr("*", "1 shard", "2 size"), shards=3)
     assert sorted(out.columns) == sorted(["doc_id", "text", "lang", "source", "n_chars", "size", "shard"])
     assert out.count() == len(ODD)
+    clashing = sharding.shard_documents(frame(spark, ODD).selectExpr("*", "1 slot", "2 _slot", "3 dealt", "4 _shard"), shards=3)
+    assert {tuple(r)[5:9] for r in clashing.collect()} == {(1, 2, 3, 4)} and clashing.columns[-1] == "shard"
     assert sharding.shard_catalog(spark, stored(spark, ODD, tmp_path)).count() == len(ODD)
     assert sharding.shard_documents(frame(spark, [])).count() == 0
