@@ -39,8 +39,8 @@ END = b""
 BATCH, RATE = 4096, 0.1
 #: Noise classes of a batch, noise words of each position, and how many of these are drawn ahead for each class.
 NOISE, WORD_NOISE, DRAWN = 32, 4, 256
-#: Positions that are normalised at once, and rows of the model that are averaged at once.
-POSITIONS, ROWS = 8192, 512
+#: Pairs of words whose sums are taken at once, few enough for the processor's cache, and rows of the model averaged at once.
+POSITIONS, ROWS = 1024, 512
 
 
 @dataclass
@@ -76,19 +76,27 @@ class Model:
         far, near = (self.context @ place for place in self.places)
         kind, chances = self.class_of()[word], np.zeros(len(word))
 
-        def add(at: np.ndarray, choices: np.ndarray, chosen: np.ndarray) -> None:
-            for i in range(0, len(at), POSITIONS):
-                part = at[i:i + POSITIONS]
-                scores = (far[before[part]] + near[last[part]]) @ choices[:, :VECTOR].T + choices[:, VECTOR]
-                scores -= scores.max(axis=1, keepdims=True)
-                picked = scores[np.arange(len(part)), chosen[part]]
-                chances[part] += picked - np.log(np.exp(scores, out=scores).sum(axis=1))
-
-        add(np.arange(len(word)), self.classes, kind)
+        def add(before: np.ndarray, last: np.ndarray, at: np.ndarray, choices: np.ndarray, chosen: np.ndarray) -> None:
+            """Count in the chosen ones among ``choices`` at some places, each after its pair of words."""
+            pairs, pair = np.unique(before.astype(np.int64) * len(far) + last, return_inverse=True)
+            sums = np.empty(len(pairs), np.float32)
+            for i in range(0, len(pairs), POSITIONS):
+                part = pairs[i:i + POSITIONS]
+                scores = (far[part // len(far)] + near[part % len(far)]) @ choices[:, :VECTOR].T
+                scores += choices[:, VECTOR]
+                most = scores.max(axis=1, keepdims=True)
+                scores -= most
+                sums[i:i + POSITIONS] = np.log(np.exp(scores, out=scores).sum(axis=1)) + most[:, 0]
+            own = choices[chosen]
+            chances[at] += np.einsum("ij,ij->i", far[before] + near[last], own[:, :VECTOR]) + own[:, VECTOR] - sums[pair]
+
+        # Many positions follow the same two words, whose sum over all choices is needed once.
+        add(before, last, np.arange(len(word)), self.classes, kind)
         order = np.argsort(kind, kind="stable")
         ends = np.searchsorted(kind[order], np.arange(len(self.classes) + 1))
         for c in np.nonzero((np.diff(ends) > 0) & (np.diff(self.first) > 1))[0]:
-            add(order[ends[c]:ends[c + 1]], self.target[self.first[c]:self.first[c + 1]], word - self.first[c])
+            at = order[ends[c]:ends[c + 1]]
+            add(before[at], last[at], at, self.target[self.first[c]:self.first[c + 1]], word[at] - self.first[c])
         return chances
 
 
