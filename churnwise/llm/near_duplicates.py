@@ -30,7 +30,9 @@ BANDS, ROWS = 32, 4
 #: Two sets are near-duplicates from this percentage of shared shingles.
 LIKE = 80
 #: Texts and shingles of a hub that one block holds.
-BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 2_000_000
+BLOCK_TEXTS, BLOCK_SHINGLES = 500, 500_000
+#: Tasks over which the copies of one text are spread.
+SPREAD = 32
 #: Ids that may be broadcast, at about 16 bytes each.
 BROADCAST_IDS = 2_000_000
 
@@ -187,8 +189,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     sketches = staged(texts.mapInArrow(_sketches(words), f"doc_id {id_type}, n_shingles long, digest binary, buckets array<long>"),
                       "sketches")
     known = sketches.where("doc_id is not null and digest is not null")
-    classes = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    members = staged(sketches.drop("buckets").join(classes, "digest", "left").drop("digest"), "text_classes")
+    classes = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    # Only copies need their first id, and those of one text meet it in many tasks.
+    repeated = classes.where("copies > 1").select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
+    members = staged(sketches.drop("buckets").withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+                     .join(repeated, ["digest", "share"], "left").drop("digest", "share"), "text_classes")
 
     firsts = known.join(classes, (known["digest"] == classes["digest"]) & (known["doc_id"] == classes["first_id"]), "left_semi")
     placed = firsts.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
@@ -208,6 +213,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
              .mapInArrow(_forests, f"u {id_type}, v {id_type}"))
     least = connected_components(links).select(F.col("u").alias("first_id"), F.col("v").alias("least_id"))
     component = F.coalesce("least_id", "first_id", "doc_id")
+    # Texts without words are in no link, whatever other texts have their id.
+    members = members.withColumn("first_id", F.when(F.col("n_shingles") > 0, F.coalesce("first_id", "doc_id")))
     return (members.join(least, "first_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))

@@ -34,6 +34,9 @@ STEM = 4
 #: Texts are kept from this probability of the wanted grade.
 KEEP_FROM = 0.5
 
+#: Tokens whose hashes a task keeps, some 200 bytes each, and bytes of text that it grades at once.
+HELD_TOKENS, SLICE = 100_000, 4 << 20
+
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -57,7 +60,7 @@ def text_features(text: str | None, seen: dict[str, tuple[int, int]]) -> tuple[n
     tokens = _TOKEN.findall(text or "")
     n = max(1, len(tokens))
     words = set(tokens)
-    if len(seen) > 500_000:
+    if len(seen) > HELD_TOKENS:
         seen.clear()
     for w in words:
         if w not in seen:
@@ -129,7 +132,7 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, l
 
 def _featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[str, tuple[int, int]] = {}
-    for batch in in_slices(batches, 0):
+    for batch in in_slices(batches, 0, SLICE):
         index, value = zip(*(text_features(t, seen) for t in batch.column(0).to_pylist()))
         yield pa.RecordBatch.from_arrays([pa.array([i.astype(np.int32) for i in index], pa.list_(pa.int32())),
                                           pa.array([v.astype(np.float32) for v in value], pa.list_(pa.float32())),
@@ -173,7 +176,7 @@ def select_documents(docs: DataFrame, model: OrdinalModel, grade: int, keep_from
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, tuple[int, int]] = {}
         fitted = fitted_model()
-        for batch in in_slices(batches, at):
+        for batch in in_slices(batches, at, SLICE):
             score = np.array([fitted.weights[i] @ v for i, v in (text_features(t, seen) for t in batch.column(at).to_pylist())])
             tails = fitted.tails(score)
             out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(tails.sum(axis=1)), pa.array(tails[:, grade - 1])],
