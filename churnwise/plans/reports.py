@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.features import total_services
@@ -111,6 +111,26 @@ def new_unsupported_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survival_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract the share of customers expected to stay beyond each month of tenure.
+
+    This is the Kaplan-Meier estimate: customers who have not churned still run,
+    and leave the count at their tenure.  A customer counts once for each
+    contract value, however often rows repeat; without a tenure, or with a
+    negative one, not at all.  Counts per month come first, so the running
+    products go over months and not over customers.
+    """
+    customers = (tb.subscribers(spark, data_dir).where("tenure >= 0").select("customer_id", "tenure")
+                 .join(tb.accounts(spark, data_dir).select("customer_id", "contract").distinct(), "customer_id")
+                 .join(_labels(spark, data_dir).select("customer_id", (F.col("churned") > 0).alias("left")), "customer_id").distinct())
+    months = customers.groupBy("contract", "tenure").agg(F.count(F.lit(1)).alias("customers"), F.count_if("left").alias("churned"))
+    in_order = Window.partitionBy("contract").orderBy("tenure")
+    at_risk = F.sum("customers").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return (months.withColumn("at_risk", at_risk)
+            .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("contract", "tenure", "at_risk", "churned", "survival"))
+
+
 # The thirteen questions of the report, in report order.
 BUSINESS_QUESTIONS = {
     "churn_rate": churn_rate,

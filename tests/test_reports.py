@@ -61,6 +61,19 @@ def test_riskiest_segments_come_first_and_small_ones_are_left_out(spark, tmp_pat
         ("One year", "Electronic check", 30, 50.0), ("One year", "Mailed check", 40, 25.0)]
 
 
+def test_survival_counts_customers_who_stay_as_still_running(spark, tmp_path):
+    # Customers made up for the test: c has two equal accounts, d no tenure, e a negative one, f is the only one without a contract.
+    tenures = {"a": 1, "b": 2, "c": 2, "d": None, "e": -5, "f": 7, "g": 90}
+    contracts = [("a", "One year"), ("b", "One year"), ("c", "One year"), ("c", "One year"), ("d", "One year"), ("e", "One year"), ("f", None),
+                 ("g", "one year")]
+    store(spark, tmp_path, "subscribers", "customer_id tenure", list(tenures.items()))
+    store(spark, tmp_path, "accounts", "customer_id contract", contracts)
+    store(spark, tmp_path, "churn_status", "customer_id churn", [(c, "Yes" if c in "acf" else "No") for c in "aabcdefg"])
+    rows = {(r["contract"], r["tenure"]): tuple(r)[2:] for r in reports.survival_by_contract(spark, str(tmp_path)).collect()}
+    assert rows == {("One year", 1): (3, 1, pytest.approx(2 / 3)), ("One year", 2): (2, 1, pytest.approx(1 / 3)), (None, 7): (1, 1, 0.0),
+                    ("one year", 90): (1, 0, 1.0)}
+
+
 def test_rate_edge_cases(spark):
     from churnwise.operators import segments as seg
     labels = spark.createDataFrame([("a", "Yes"), ("b", "No"), ("c", None)], "customer_id string, churn string")
