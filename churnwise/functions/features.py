@@ -6,6 +6,8 @@ match.  The serving rules, which are looser, live in ``functions.requests``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,16 +58,16 @@ def tenure_group(tenure: Column, clamp: bool = False) -> Column:
     return expr
 
 
-def yes_count(columns: list[str]) -> Column:
+def yes_count(columns: list[str], value: Callable[[str], Column] = F.col) -> Column:
     """How many of ``columns`` are exactly 'Yes'."""
     total = F.lit(0)
     for c in columns:
-        total = total + F.when(F.col(c) == "Yes", 1).otherwise(0)
+        total = total + F.when(value(c) == "Yes", 1).otherwise(0)
     return total.cast("int")
 
 
-def total_services() -> Column:
-    return yes_count(ADDON_COLUMNS)
+def total_services(value: Callable[[str], Column] = F.col) -> Column:
+    return yes_count(ADDON_COLUMNS, value)
 
 
 def spend_ratio(tenure: Column, monthly: Column, total_filled: Column) -> Column:

@@ -8,7 +8,7 @@ be NULL; ``contract_ordinal`` is NULL for an unknown contract.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,26 +34,31 @@ def with_tenure_group(df: DataFrame) -> DataFrame:
     return df.withColumn("tenure_group", fx.tenure_group(F.col("tenure")))
 
 
-def scalar_features() -> dict[str, Column]:
-    total = F.coalesce(F.col("total_charges"), F.lit(0.0))
+def scalar_features(value: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The scalar features of a row whose columns ``value`` looks up by name."""
+    total = F.coalesce(value("total_charges"), F.lit(0.0))
     return {
-        "senior_citizen": F.col("senior_citizen").cast("double"),
-        "partner": fx.binary(F.col("partner")).cast("double"),
-        "dependents": fx.binary(F.col("dependents")).cast("double"),
-        "tenure": F.col("tenure").cast("double"),
-        "paperless_billing": fx.binary(F.col("paperless_billing")).cast("double"),
-        "monthly_charges": F.col("monthly_charges").cast("double"),
+        "senior_citizen": value("senior_citizen").cast("double"),
+        "partner": fx.binary(value("partner")).cast("double"),
+        "dependents": fx.binary(value("dependents")).cast("double"),
+        "tenure": value("tenure").cast("double"),
+        "paperless_billing": fx.binary(value("paperless_billing")).cast("double"),
+        "monthly_charges": value("monthly_charges").cast("double"),
         "total_charges": total,
-        "phone_service": fx.binary(F.col("phone_service")).cast("double"),
-        "total_services": fx.total_services().cast("double"),
-        "avg_monthly_spend_ratio": fx.spend_ratio(F.col("tenure"), F.col("monthly_charges"), total),
+        "phone_service": fx.binary(value("phone_service")).cast("double"),
+        "total_services": fx.total_services(value).cast("double"),
+        "avg_monthly_spend_ratio": fx.spend_ratio(value("tenure"), value("monthly_charges"), total),
         "combined_risk_flag": fx.combined_risk_flag(
-            F.col("tenure"), F.col("contract"), F.col("tech_support")).cast("double"),
-        "payment_risk_flag": fx.payment_risk_flag(F.col("payment_method")).cast("double"),
-        "contract_ordinal": fx.contract_ordinal(F.col("contract")).cast("double"),
+            value("tenure"), value("contract"), value("tech_support")).cast("double"),
+        "payment_risk_flag": fx.payment_risk_flag(value("payment_method")).cast("double"),
+        "contract_ordinal": fx.contract_ordinal(value("contract")).cast("double"),
     }
 
 
+def dummies(vocab: OneHotVocabulary, value: Callable[[str], Column] = F.col) -> list[Column]:
+    return [F.when(value(col) == lv, 1.0).otherwise(0.0) for col, kept in vocab.levels for lv in kept]
+
+
 def fit_vocabulary(wide: DataFrame) -> OneHotVocabulary:
     """Levels of the eleven nominal columns over every wide-view row."""
     return fit_one_hot(with_tenure_group(wide), fx.ONE_HOT_COLUMNS)
@@ -73,10 +78,7 @@ def feature_values(wide: DataFrame, vocab: OneHotVocabulary,
     column resolution would treat as the same name.
     """
     df = with_tenure_group(wide)
-    scal = list(scalar_features().values())
-    dummies = [F.when(F.col(col) == lv, 1.0).otherwise(0.0)
-               for col, kept in vocab.levels for lv in kept]
-    return df.select(*[F.col(k) for k in keep], F.array(*scal, *dummies).alias("values"),
+    return df.select(*[F.col(k) for k in keep], F.array(*scalar_features().values(), *dummies(vocab)).alias("values"),
                      fx.binary(F.col("churn")).alias("churn_binary"))
 
 

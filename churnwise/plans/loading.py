@@ -13,6 +13,7 @@ from churnwise.session import job_dir
 from churnwise.sources import extract as ex
 from churnwise.sources import store
 from churnwise.sources import tables as tb
+from churnwise.sources.cleaning import clean_categories
 from churnwise.sources.schemas import EXTRACT_RENAMES, WIDE_COLUMNS
 
 
@@ -61,6 +62,33 @@ def load_extract_file(spark: SparkSession, extract_path: str, target_dir: str,
     return store.load_tables(spark, repaired, target_dir)
 
 
+def merge_extract(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge the raw extract into the stored tables: new customers are added, known ones updated, all others kept.
+
+    The merged tables become a new version in ``target_dir``, beside the rows
+    that were refused.  Returns the wide view over them.
+    """
+    out = target_dir or job_dir(spark, "merged_tables")
+    stored = {name: tb.read_table(spark, data_dir, name) for name in store.STORED_TABLES}
+    store.merge_tables(spark, ingest_csv(spark, data_dir), stored, out)
+    return customer_wide(spark, store.current_tables(spark, out))
+
+
+def clean_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The extract with its categories in their declared spellings, and the columns that held unknown values.
+
+    Writes ``cleaned`` and, for whoever has to look into them,
+    ``unknown_values``: the rows with such values as they were delivered.
+    """
+    out = out_dir or job_dir(spark, "cleaned_extract")
+    raw = _extract(spark, data_dir)
+    cleaned = clean_categories(ex.repair_extract(raw))
+    cleaned.write.parquet(f"{out}/cleaned")
+    clean_categories(raw.withColumn("delivered", F.struct(*raw.columns))).where(F.size("unknown_columns") > 0) \
+        .select("delivered.*", "unknown_columns").write.parquet(f"{out}/unknown_values")
+    return spark.read.schema(cleaned.schema).parquet(f"{out}/cleaned")
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL, repeated and orphaned customer keys of the stored tables."""
     children = {t: tb.read_table(spark, data_dir, t).select("customer_id")

@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from churnwise.functions.features import total_services
 from churnwise.functions.numeric import rate_pct
 from churnwise.operators import segments as seg
+from churnwise.operators import wide
+from churnwise.operators.features import with_tenure_group
+from churnwise.operators.segment_search import segment_rates
 from churnwise.sources import tables as tb
+from churnwise.sources.schemas import WIDE_COLUMNS
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +135,13 @@ def survival_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("contract", "tenure", "at_risk", "churned", "survival"))
 
 
+def risk_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of every segment of at least 30 customers that up to three attributes describe, highest first."""
+    rows = with_tenure_group(wide.from_tables(spark, data_dir))
+    attributes = [c for c in WIDE_COLUMNS if c not in ("customer_id", "tenure", "monthly_charges", "total_charges", "churn")]
+    return segment_rates(rows, [*attributes, "tenure_group"])
+
+
 # The thirteen questions of the report, in report order.
 BUSINESS_QUESTIONS = {
     "churn_rate": churn_rate,

@@ -17,6 +17,7 @@ from churnwise.functions.requests import NUMERIC_FIELDS, parse_frame, serving_fe
 from churnwise.operators import features as ft
 from churnwise.operators import wide as wide_ops
 from churnwise.operators.linear_model import LinearModel, score_columns, top_reasons
+from churnwise.operators.offers import with_best_offer
 from churnwise.operators.ranking import repeat_rows
 from churnwise.session import job_dir, spread, staged
 from churnwise.sources import tables as tb
@@ -78,6 +79,14 @@ def retention_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("expected_monthly_loss").desc()))
 
 
+def retention_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer row without churn, the one change of contract, payment or add-on that lowers the predicted churn most."""
+    wide = staged(wide_ops.counted_wide_view(*wide_ops.stored_tables(spark, data_dir)), "wide")
+    remaining = wide.where(~F.col("churn").eqNullSafe("Yes"))
+    offers = with_best_offer(remaining, ft.fit_vocabulary(wide), load_model(spark, data_dir))
+    return repeat_rows(offers.select("customer_id", "churn_probability", "offer_column", "offer_value", "offered_probability", "copies"), "copies")
+
+
 def linear_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Shapley values of the logit for every feature-table row."""
     model = load_model(spark, data_dir)

@@ -37,17 +37,14 @@ def sort_out(repaired: DataFrame, key: str = "customerID") -> tuple[DataFrame, D
     return sound, refused
 
 
-def load_tables(spark: SparkSession, repaired: DataFrame, target_dir: str) -> DataFrame:
-    """Write the four stored tables and ``refused_rows`` as a new version, then make it current.
+def write_version(spark: SparkSession, tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
+    """Write tables to a folder of their own, then make that version current.
 
-    All five go to a folder of their own, which counts only once its name is
-    added to the versions.  A failed run therefore leaves the earlier tables as
-    they were, and readers never see a mixture.  Returns ``(table_name,
-    rows_written)``.
+    The folder counts only once its name is added to the versions.  A failed run
+    therefore leaves the earlier tables as they were, and readers never see a
+    mixture.  Returns ``(table_name, rows_written)``.
     """
-    sound, refused = sort_out(repaired)
-    sound, version = sound.transform(checkpointed), uuid.uuid4().hex
-    tables = {t: normalize(sound, t) for t in STORED_TABLES} | {"refused_rows": refused}
+    version = uuid.uuid4().hex
     written = []
     for name, rows in tables.items():
         path = f"{target_dir}/tables/{version}/{name}.parquet"
@@ -58,6 +55,30 @@ def load_tables(spark: SparkSession, repaired: DataFrame, target_dir: str) -> Da
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
+def load_tables(spark: SparkSession, repaired: DataFrame, target_dir: str) -> DataFrame:
+    """Replace the four stored tables with the extract's sound rows; keep the others in ``refused_rows``."""
+    sound, refused = sort_out(repaired)
+    sound = sound.transform(checkpointed)
+    return write_version(spark, {t: normalize(sound, t) for t in STORED_TABLES} | {"refused_rows": refused}, target_dir)
+
+
+def merge_tables(spark: SparkSession, repaired: DataFrame, stored: dict[str, DataFrame], target_dir: str) -> DataFrame:
+    """Merge the extract's sound rows into the four ``stored`` tables; keep the others in ``refused_rows``.
+
+    All stored rows of a loaded id give way to its one new row, whose NULLs
+    count as values.  Every other row stays: rows without an id, repeats, and
+    rows whose id other tables lack.  ``stored`` may be the current version in
+    ``target_dir``.
+    """
+    sound, refused = sort_out(repaired)
+    sound = sound.transform(checkpointed)
+    merged = {}
+    for name in STORED_TABLES:
+        new = normalize(sound, name)
+        merged[name] = stored[name].join(new.select("customer_id"), "customer_id", "left_anti").unionByName(new)
+    return write_version(spark, merged | {"refused_rows": refused}, target_dir)
+
+
 def current_tables(spark: SparkSession, target_dir: str) -> str:
     """The folder that holds the tables of the last finished load."""
     last = spark.read.schema(VERSION_SCHEMA).parquet(f"{target_dir}/versions").orderBy(F.desc("committed_at"), "version").first()
