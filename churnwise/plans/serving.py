@@ -46,10 +46,14 @@ class SavedModel:
         return cls(name, fitted, tuple(features), tuple(by_name[f]["mean"] for f in features),
                    tuple(by_name[f]["scale"] for f in features), spark.read.parquet(f"{path}/background"))
 
+    def scored(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``churn_probability``, unrounded, and the scaled features ``vec`` of rows with features ``x``."""
+        vec = F.array(*[(F.col("x")[j] - mean) / scale for j, (mean, scale) in enumerate(zip(self.means, self.scales))])
+        return md.positive_probability(self.fitted, rows.select(*keep, vec.alias("vec")))
+
     def answers(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Probability, risk level and three reasons for rows with features ``x``; ``keep`` columns pass through."""
-        vec = F.array(*[(F.col("x")[j] - mean) / scale for j, (mean, scale) in enumerate(zip(self.means, self.scales))])
-        scored = md.positive_probability(self.fitted, rows.select(*keep, vec.alias("vec")))
+        scored = self.scored(rows, keep)
         explained = explain(rows.sparkSession, self.fitted, scored, keep=[*keep, "churn_probability"], background=self.background)
         p = F.col("churn_probability")
         return explained.select(*keep, F.lit(self.name).alias("model"), F.round(p, 4).alias("churn_probability"),

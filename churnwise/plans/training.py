@@ -69,10 +69,12 @@ def _model(spark, data_dir) -> LinearModel:
     return LinearModel.from_weights(tb.model_weights(spark, data_dir))
 
 
-def model_vectors(spark: SparkSession, data_dir: str, scaled: bool = True) -> DataFrame:
+def model_vectors(spark: SparkSession, data_dir: str, scaled: bool = True, model: LinearModel | None = None) -> DataFrame:
     """``(customer_id, churn_binary, vec)``: the 36 model features in model order,
-    absent or NULL as 0, scaled with the model's statistics when ``scaled``."""
-    model = _model(spark, data_dir)
+    absent or NULL as 0, scaled with the model's statistics when ``scaled``.
+
+    The model is the one stored beside the tables unless another is given."""
+    model = model or _model(spark, data_dir)
     rows, names = feature_rows(spark, data_dir)
     x = ft.pick(F.col("values"), names, model.features)
     if scaled:
@@ -203,15 +205,15 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- preparation -------------------------------------------------------------
-def split_sets(spark: SparkSession, data_dir: str) -> dict:
+def split_sets(spark: SparkSession, data_dir: str, model: LinearModel | None = None) -> dict:
     """Seeded stratified split of the model vectors, with a scaler fitted on train.
 
     Returns unscaled and scaled train and test sets (``customer_id,
     churn_binary, vec``), the scaler and the feature names.
     """
-    model = _model(spark, data_dir)
+    model = model or _model(spark, data_dir)
     names = list(model.features)
-    raw = model_vectors(spark, data_dir, scaled=False)
+    raw = model_vectors(spark, data_dir, scaled=False, model=model)
     hashed = raw.withColumn("_h", content_hash(SEED, F.col("customer_id"), F.col("vec"),
                                                F.col(LABEL))).transform(checkpointed)
     split = split_op(hashed, LABEL).drop("_h").transform(checkpointed)
@@ -224,13 +226,13 @@ def split_sets(spark: SparkSession, data_dir: str) -> dict:
             "scaler": scaler, "names": names}
 
 
-def prepared_sets(spark: SparkSession, data_dir: str) -> dict:
+def prepared_sets(spark: SparkSession, data_dir: str, model: LinearModel | None = None) -> dict:
     """Split, fit the scaler on train, scale both, oversample the scaled train set.
 
     Returns the balanced train set (``kind, customer_id, churn_binary, vec``),
     the scaled and unscaled test sets, the scaler and the feature names.
     """
-    sets = split_sets(spark, data_dir)
+    sets = split_sets(spark, data_dir, model)
     balanced = smote_op(sets["train_scaled"].select("customer_id", LABEL, "vec")) \
         .select("kind", "customer_id", LABEL, "vec").transform(checkpointed)
     return {"train": balanced, "test": sets["test"], "test_unscaled": sets["test_unscaled"],
@@ -431,7 +433,7 @@ def train_compare_models(spark: SparkSession, data_dir: str, sets: dict | None =
     return board, scored
 
 
-def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, sets: dict | None = None) -> DataFrame:
     """Shortlist the two best models by test F1, tune them, keep and save the best.
 
     KNN has no search, so it is skipped when shortlisted and never wins.  The
@@ -440,7 +442,7 @@ def select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``tuned_scores``, those of the tuned ones.
     """
     out = out_dir or job_dir(spark, "selected_model")
-    sets = prepared_sets(spark, data_dir)
+    sets = sets or prepared_sets(spark, data_dir)
     board, _ = train_compare_models(spark, data_dir, sets)
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
     shortlist = [r["model"] for r in spark.read.parquet(f"{out}/leaderboard").orderBy(F.col("f1").desc(), "model").limit(2).collect()]

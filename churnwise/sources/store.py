@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.sources.extract import normalize
-from churnwise.session import checkpointed
+from churnwise.session import checkpointed, is_complete
 
 STORED_TABLES = ["subscribers", "accounts", "services", "churn_status"]
 
@@ -37,6 +37,20 @@ def sort_out(repaired: DataFrame, key: str = "customerID") -> tuple[DataFrame, D
     return sound, refused
 
 
+def commit_version(spark: SparkSession, version: str, target_dir: str) -> None:
+    """Make a finished version the current one."""
+    (spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
+     .coalesce(1).write.mode("append").parquet(f"{target_dir}/versions"))
+
+
+def current_version(spark: SparkSession, target_dir: str) -> str | None:
+    """The version committed last, or None before the first."""
+    if not is_complete(spark, f"{target_dir}/versions"):
+        return None
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{target_dir}/versions")
+    return versions.orderBy(F.desc("committed_at"), "version").first()["version"]
+
+
 def write_version(spark: SparkSession, tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """Write tables to a folder of their own, then make that version current.
 
@@ -50,8 +64,7 @@ def write_version(spark: SparkSession, tables: dict[str, DataFrame], target_dir:
         path = f"{target_dir}/tables/{version}/{name}.parquet"
         rows.write.parquet(path)
         written.append((name, spark.read.schema(rows.schema).parquet(path).count()))
-    (spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
-     .coalesce(1).write.mode("append").parquet(f"{target_dir}/versions"))
+    commit_version(spark, version, target_dir)
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
@@ -81,8 +94,10 @@ def merge_tables(spark: SparkSession, repaired: DataFrame, stored: dict[str, Dat
 
 def current_tables(spark: SparkSession, target_dir: str) -> str:
     """The folder that holds the tables of the last finished load."""
-    last = spark.read.schema(VERSION_SCHEMA).parquet(f"{target_dir}/versions").orderBy(F.desc("committed_at"), "version").first()
-    return f"{target_dir}/tables/{last['version']}"
+    version = current_version(spark, target_dir)
+    if version is None:
+        raise FileNotFoundError(f"no finished load in {target_dir}")
+    return f"{target_dir}/tables/{version}"
 
 
 def key_violations(subscribers: DataFrame, children: dict[str, DataFrame],

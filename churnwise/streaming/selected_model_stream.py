@@ -14,16 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnwise.plans.serving import SavedModel, answer_requests
 from churnwise.plans.training import select_model
-from churnwise.session import job_dir, spread
+from churnwise.session import is_complete, job_dir, spread
 from churnwise.streaming.scoring_stream import request_stream
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to this folder has finished."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
-
-
 def start(spark: SparkSession, source_dir: str, model_dir: str, out_dir: str, files_per_batch: int | None = None,
           available_now: bool = True) -> StreamingQuery:
     """Start answering the requests in ``source_dir`` with the model saved in ``model_dir``.
