@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators import neighbors
 from churnwise.operators.neighbors import knn
 from churnwise.operators.ranking import content_hash, split_quotas, stratified_folds, stratified_split
 from churnwise.operators.smote import smote
@@ -196,3 +197,23 @@ def test_synthetic_rows_lie_between_a_row_and_one_of_its_five_nearest(spark):
     detour = (np.linalg.norm(made[:, None] - start, axis=2) + np.linalg.norm(made[:, None] - end, axis=2)
               - np.linalg.norm(start - end, axis=1))
     assert len(made) == 120 and (detour.min(axis=1) < 1e-9).all()
+
+
+def test_rows_compared_with_a_query_hardly_grow_with_the_table():
+    def compared(rows):
+        rng = np.random.default_rng(2)
+        x = np.c_[2.0 * rng.integers(0, 2, (rows, 12)), rng.normal(size=(rows, 2))]
+        refs, seen = neighbors._Cells(x, np.arange(rows), 5), []
+
+        class Noted(np.ndarray):
+            def __getitem__(self, at):
+                if isinstance(at, np.ndarray):
+                    seen.append(len(at))
+                return np.asarray(self)[at]
+
+        refs.norm = refs.norm.view(Noted)
+        _, _, distance = neighbors._nearest(x[:1], np.array([-1]), np.array([np.inf]), refs, 5, False)
+        assert np.allclose(distance, np.sort(np.sqrt(((x - x[0]) ** 2).sum(1)))[:5])
+        return sum(seen)
+
+    assert compared(80_000) < 1.5 * compared(20_000) < 20_000
