@@ -3,6 +3,7 @@ import pytest
 
 from churnwise.operators import boosting
 from churnwise.operators.trees import Tree, TreeEnsemble, leaf_values, without_small_splits
+from churnwise.session import staged
 
 
 def customers(n=900, seed=1):
@@ -81,3 +82,19 @@ def test_cutting_keeps_values_of_the_node():
                 np.array([0.5, 0.25, 1, 0, 0.5]), np.array([10.0, 4, 6, 2, 2]))
     x = np.array([[0.0], [3], [9]])
     assert leaf_values(tree, x).tolist() == [0, 0.5, 1] and leaf_values(without_small_splits(tree, 5), x).tolist() == [0.25, 0.25, 1]
+
+
+def test_one_stage_adds_up_a_level_of_a_large_fit(spark):
+    blocks = staged(spark.range(4).repartition(4).mapInArrow(
+        lambda batches: (boosting.block(np.full((5, 2), 3, np.uint8), np.ones(5, np.int8), np.zeros(5)) for b in batches if b.num_rows),
+        boosting._BLOCK), "boosting_rows")
+    context = spark.sparkContext
+    context.setJobGroup("one level", "")
+    try:
+        sums = boosting._summed(blocks, [], 2, [], [])
+        jobs = context.statusTracker().getJobIdsForGroup("one level")
+        assert sum(len(context.statusTracker().getJobInfo(job).stageIds) for job in jobs) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    rows = sums[1].reshape(2, boosting.RANGES)[:, 3] / boosting.UNIT / 0.25
+    assert rows[0] == rows[1] and rows[0] % 5 == 0 and rows[0] > 0
