@@ -98,3 +98,17 @@ def test_one_stage_adds_up_a_level_of_a_large_fit(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     rows = sums[1].reshape(2, boosting.RANGES)[:, 3] / boosting.UNIT / 0.25
     assert rows[0] == rows[1] and rows[0] % 5 == 0 and rows[0] > 0
+
+
+def test_columns_with_few_ranges_are_counted_in_one_pass():
+    draws = np.random.default_rng(2)
+    cells = np.column_stack([draws.integers(0, 2, (500, 6)), draws.integers(0, boosting.RANGES, 500), draws.integers(0, 3, (500, 2))]).astype(np.uint8)
+    node, parts = draws.integers(0, 4, 500), boosting.gradients(draws.integers(0, 2, 500), draws.normal(size=500))
+    groups = boosting.in_groups(cells)
+    assert len(groups) == 3
+    found = boosting.histograms(groups, 9, parts, node, 4).reshape(2, 4, 9, boosting.RANGES)
+    for kind, part in enumerate(parts):
+        for column in range(9):
+            expected = np.zeros((4, boosting.RANGES))
+            np.add.at(expected, (node, cells[:, column]), part)
+            assert (found[kind, :, column] == expected).all()
