@@ -112,3 +112,20 @@ def test_columns_with_few_ranges_are_counted_in_one_pass():
             expected = np.zeros((4, boosting.RANGES))
             np.add.at(expected, (node, cells[:, column]), part)
             assert (found[kind, :, column] == expected).all()
+
+
+def test_of_two_siblings_the_smaller_one_is_counted(monkeypatch):
+    values, labels = customers()
+    cells, counted, histograms = boosting.ranged(values, boosting.range_marks(values)), [], boosting.histograms
+
+    def seen(groups, columns, parts, node, nodes):
+        counted.append(len(node))
+        return histograms(groups, columns, parts, node, nodes)
+
+    monkeypatch.setattr(boosting, "histograms", seen)
+    tree, = boosting.boost(cells, labels, 1, 4, 0.3, 1.0)
+    assert len(counted) == 4 and counted[0] == 900 and max(counted[1:]) <= 450
+    # Sums of the siblings are those of the rows in each leaf.
+    share = labels.mean()
+    rows = np.bincount(tree.leaf(cells), minlength=16)
+    assert np.allclose(tree.cover, rows * share * (1 - share), atol=1e-5)
