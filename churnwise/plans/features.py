@@ -24,9 +24,9 @@ def total_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = tb.subscribers(spark, data_dir).select("customer_id", "tenure").join(
-        tb.accounts(spark, data_dir).select("customer_id", "monthly_charges", "total_charges"),
-        "customer_id")
+    j = wide_ops.joined_by_customer(
+        tb.subscribers(spark, data_dir).select("customer_id", "tenure"),
+        tb.accounts(spark, data_dir).select("customer_id", "monthly_charges", "total_charges"))
     total = F.coalesce(F.col("total_charges"), F.lit(0.0))
     return j.select("customer_id", "tenure", "monthly_charges", "total_charges",
                     fx.spend_ratio(F.col("tenure"), F.col("monthly_charges"), total)
@@ -34,9 +34,10 @@ def spend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = (tb.subscribers(spark, data_dir).select("customer_id", "tenure")
-         .join(tb.accounts(spark, data_dir).select("customer_id", "contract"), "customer_id")
-         .join(tb.services(spark, data_dir).select("customer_id", "tech_support"), "customer_id"))
+    j = wide_ops.joined_by_customer(
+        tb.subscribers(spark, data_dir).select("customer_id", "tenure"),
+        tb.accounts(spark, data_dir).select("customer_id", "contract"),
+        tb.services(spark, data_dir).select("customer_id", "tech_support"))
     return j.select("customer_id", fx.combined_risk_flag(
         F.col("tenure"), F.col("contract"), F.col("tech_support")).alias("combined_risk_flag"))
 

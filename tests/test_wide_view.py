@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import wide
+from churnwise.plans import features
+from churnwise.sources.schemas import TABLES
 
 
 def tables(spark, copies):
@@ -24,3 +27,13 @@ def test_copies_of_a_label_are_spread_over_tasks(spark):
     assert counts == {("a", "Yes"): 1_000_000, ("b", "No"): 1, ("b", None): 1, ("c", "No"): 1}
     tasks = Counter({r["task"]: r["count"] for r in rows.where("customer_id = 'a'").groupBy("task").count().collect()})
     assert len(tasks) > 4 and max(tasks.values()) < 400_000
+
+
+@pytest.mark.parametrize("job, rows", [(features.combined_risk_flag, 3), (features.spend_ratio, 3)])
+def test_stored_tables_are_joined_by_sorting(spark, tmp_path, job, rows):
+    for name, table in zip(("subscribers", "accounts", "services", "churn_status"), tables(spark, 10)):
+        table.select(*[F.col(c.name).cast(c.dataType) for c in TABLES[name]]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = job(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert found.count() == rows
