@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import wide
-from churnwise.plans import features
+from churnwise.plans import features, profiling
 from churnwise.sources.schemas import TABLES
 
 
@@ -29,7 +29,7 @@ def test_copies_of_a_label_are_spread_over_tasks(spark):
     assert len(tasks) > 4 and max(tasks.values()) < 400_000
 
 
-@pytest.mark.parametrize("job, rows", [(features.combined_risk_flag, 3), (features.spend_ratio, 3)])
+@pytest.mark.parametrize("job, rows", [(features.combined_risk_flag, 3), (features.spend_ratio, 3), (profiling.zero_tenure_count, 1)])
 def test_stored_tables_are_joined_by_sorting(spark, tmp_path, job, rows):
     for name, table in zip(("subscribers", "accounts", "services", "churn_status"), tables(spark, 10)):
         table.select(*[F.col(c.name).cast(c.dataType) for c in TABLES[name]]).write.parquet(f"{tmp_path}/{name}.parquet")
